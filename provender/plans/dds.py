@@ -271,3 +271,83 @@ def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame,
         F.when(F.col("_has_p").isNull(), F.lit("product")).otherwise(F.lit("bonus")).alias("missing"),
         F.col("update_ts").alias("arrived_at"))
     return rows, pending
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# dimension and fact builds compute on a full load from default cursors.
+# It exposes natural keys only, since hashed surrogate ids are engine-specific.
+DDS_FULL_LOAD_SQL = """
+WITH
+users AS (
+  SELECT * FROM user_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1),
+restaurants AS (
+  SELECT * FROM restaurant_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1),
+latest_orders AS (
+  SELECT * FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1),
+couriers AS (
+  SELECT _id AS courier_id, name AS courier_name FROM (
+    SELECT * FROM courier_feed
+    QUALIFY row_number() OVER (PARTITION BY _id ORDER BY fetched_at DESC) = 1)
+  WHERE name IS NOT NULL),
+deliveries AS (
+  SELECT l.* FROM (
+    SELECT * FROM delivery_feed
+    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1) l
+  JOIN couriers c ON c.courier_id = l.courier_id
+  WHERE l.rate BETWEEN 1 AND 5 AND l.tip_sum >= 0),
+bridge AS (
+  SELECT order_id, max(delivery_id) AS delivery_id, count(DISTINCT delivery_id) AS delivery_count
+  FROM deliveries GROUP BY order_id),
+stamps AS (
+  SELECT date AS ts FROM order_docs
+  WHERE final_status IN ('CLOSED', 'CANCELLED') AND update_ts > TIMESTAMP '2022-01-01 00:00:00'
+  UNION SELECT delivery_ts FROM delivery_feed),
+orders AS (
+  SELECT o._id AS order_key, o.final_status AS order_status, o.restaurant.id AS restaurant_key,
+         o."user".id AS user_key, o.date AS order_ts, b.delivery_id AS delivery_key
+  FROM latest_orders o
+  JOIN restaurants r ON r._id = o.restaurant.id
+  JOIN users u ON u._id = o."user".id
+  JOIN stamps t ON t.ts = o.date
+  JOIN bridge b ON b.order_id = o._id),
+products AS (
+  SELECT DISTINCT m._id AS product_id FROM (
+    SELECT unnest(menu) AS m FROM restaurant_docs
+    WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00')),
+lines AS (
+  SELECT order_key, product_id, count, price FROM (
+    SELECT d._id AS order_key, unnest(d.order_items) AS item, unnest(range(len(d.order_items))) AS pos
+    FROM latest_orders d JOIN orders o ON o.order_key = d._id) x,
+    LATERAL (SELECT x.item.id AS product_id, x.item.quantity AS count, x.item.price AS price)
+  QUALIFY row_number() OVER (PARTITION BY order_key, product_id ORDER BY pos DESC) = 1),
+events AS (
+  SELECT id, event_ts, json_extract_string(event_value, '$.order_id') AS order_id, event_value
+  FROM bonus_outbox
+  WHERE event_type = 'bonus_transaction' AND event_ts > TIMESTAMP '2022-01-01 00:00:00'
+    AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'),
+latest_events AS (
+  SELECT * FROM events WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_ts DESC, id DESC) = 1),
+payments AS (
+  SELECT order_id, json_extract_string(p, '$.product_id') AS product_id,
+         TRY_CAST(trim(json_extract_string(p, '$.bonus_payment')) AS DECIMAL(19,5)) AS bonus_payment,
+         TRY_CAST(trim(json_extract_string(p, '$.bonus_grant')) AS DECIMAL(19,5)) AS bonus_grant
+  FROM (SELECT order_id, unnest(json_extract(event_value, '$.product_payments[*]')) AS p,
+               unnest(range(len(json_extract(event_value, '$.product_payments[*]')))) AS pos
+        FROM latest_events)
+  QUALIFY row_number() OVER (PARTITION BY order_id, json_extract_string(p, '$.product_id')
+                             ORDER BY pos DESC) = 1),
+fact AS (
+  SELECT l.order_key, l.product_id, l.count, l.price,
+         CAST(l.count * l.price AS DECIMAL(19,5)) AS total_sum, p.bonus_payment, p.bonus_grant
+  FROM lines l
+  JOIN products pr ON pr.product_id = l.product_id
+  JOIN payments p ON p.order_id = l.order_key AND p.product_id = l.product_id)
+"""
+
+FACT_PRODUCT_SALES_SQL = DDS_FULL_LOAD_SQL + "SELECT * FROM fact"
+
+ORDER_DELIVERY_BRIDGE_SQL = DDS_FULL_LOAD_SQL + "SELECT * FROM bridge"

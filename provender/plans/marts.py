@@ -162,3 +162,110 @@ def ledger_rules() -> dict:
             "month": (F.col("settlement_month") < 1) | (F.col("settlement_month") > 12),
             "rate": (F.col("rate_avg") < 1) | (F.col("rate_avg") > 5),
             "non_negative": negative}
+
+
+# Reference SQL (DuckDB, over the raw tables) of the marts on a full load.
+# Means are rounded with integer arithmetic and tiers compare sums with
+# bound * count, so both are exact.
+_LEDGER_INPUT_SQL = """,
+ledger_lines AS (
+  SELECT c.courier_id, c.courier_name, year(o.order_ts) AS y, month(o.order_ts) AS m,
+         f.order_key, f.total_sum, d.rate, d.tip_sum
+  FROM fact f JOIN orders o ON o.order_key = f.order_key
+  JOIN deliveries d ON d.delivery_id = o.delivery_key
+  JOIN couriers c ON c.courier_id = d.courier_id
+  WHERE year(o.order_ts) >= 2022)
+"""
+
+_LEDGER_SELECT_SQL = """
+SELECT courier_id, courier_name, CAST(y AS SMALLINT) AS settlement_year,
+       CAST(m AS SMALLINT) AS settlement_month, CAST(n AS BIGINT) AS orders_count,
+       CAST(t AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(CAST((200 * s + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(4,2)) AS rate_avg,
+       CAST(t * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(pay AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(tips AS DECIMAL(14,2)) AS courier_tips_sum,
+       CAST(pay + tips * 0.95 AS DECIMAL(14,2)) AS courier_reward_sum
+FROM g
+"""
+
+def _ledger_sql() -> str:
+    from provender.plans.dds import DDS_FULL_LOAD_SQL
+    tier = """CASE WHEN s < 4 * n THEN 1 WHEN 2 * s < 9 * n THEN 2
+                   WHEN 10 * s < 49 * n THEN 3 ELSE 4 END"""
+    return (DDS_FULL_LOAD_SQL + _LEDGER_INPUT_SQL + f""",
+g0 AS (
+  SELECT courier_id, courier_name, y, m, count(*) AS n, sum(total_sum) AS t,
+         sum(rate) AS s, sum(tip_sum) AS tips
+  FROM ledger_lines GROUP BY ALL),
+g AS (
+  SELECT *, CASE {tier}
+              WHEN 1 THEN greatest(t * 0.05, 100) WHEN 2 THEN greatest(t * 0.07, 150)
+              WHEN 3 THEN greatest(t * 0.08, 175) ELSE greatest(t * 0.10, 200) END AS pay
+  FROM g0)
+""" + _LEDGER_SELECT_SQL)
+
+
+def _ledger_per_order_sql() -> str:
+    from provender.plans.dds import DDS_FULL_LOAD_SQL
+    tier = """CASE WHEN s < 4 * n THEN 1 WHEN 2 * s < 9 * n THEN 2
+                   WHEN 10 * s < 49 * n THEN 3 ELSE 4 END"""
+    return (DDS_FULL_LOAD_SQL + _LEDGER_INPUT_SQL + f""",
+per_order AS (
+  SELECT courier_id, courier_name, y, m, order_key, sum(total_sum) AS ot,
+         any_value(rate) AS rate, any_value(tip_sum) AS tip
+  FROM ledger_lines GROUP BY ALL),
+g0 AS (
+  SELECT courier_id, courier_name, y, m, count(*) AS n, sum(ot) AS t, sum(rate) AS s,
+         sum(tip) AS tips,
+         sum(greatest(ot * 0.05, 100)) AS p1, sum(greatest(ot * 0.07, 150)) AS p2,
+         sum(greatest(ot * 0.08, 175)) AS p3, sum(greatest(ot * 0.10, 200)) AS p4
+  FROM per_order GROUP BY ALL),
+g AS (
+  SELECT *, CASE {tier} WHEN 1 THEN p1 WHEN 2 THEN p2 WHEN 3 THEN p3 ELSE p4 END AS pay
+  FROM g0)
+""" + _LEDGER_SELECT_SQL)
+
+
+def _tier_audit_sql() -> str:
+    from provender.plans.dds import DDS_FULL_LOAD_SQL
+    tier = """CASE WHEN s < 4 * n THEN 1 WHEN 2 * s < 9 * n THEN 2
+                   WHEN 10 * s < 49 * n THEN 3 ELSE 4 END"""
+    return (DDS_FULL_LOAD_SQL + _LEDGER_INPUT_SQL + f""",
+g AS (
+  SELECT courier_id, y, m, count(*) AS n, sum(total_sum) AS t, sum(rate) AS s,
+         {tier} AS tier
+  FROM ledger_lines GROUP BY ALL)
+SELECT courier_id, CAST(y AS SMALLINT) AS settlement_year, CAST(m AS SMALLINT) AS settlement_month,
+       CAST(CAST((200 * s + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(4,2)) AS rate_avg,
+       CAST(tier AS INTEGER) AS tier,
+       CAST([0.05, 0.07, 0.08, 0.10][tier] AS DECIMAL(4,2)) AS pct,
+       CAST([100, 150, 175, 200][tier] AS DECIMAL(14,2)) AS minimum,
+       t * [0.05, 0.07, 0.08, 0.10][tier] < [100, 150, 175, 200][tier] AS min_applied
+FROM g
+""")
+
+
+def _settlement_sql() -> str:
+    from provender.plans.dds import DDS_FULL_LOAD_SQL
+    return DDS_FULL_LOAD_SQL + """
+SELECT o.restaurant_key AS restaurant_id, r.name AS restaurant_name,
+       CAST(o.order_ts AS DATE) AS settlement_date,
+       CAST(count(DISTINCT f.order_key) AS BIGINT) AS orders_count,
+       CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(sum(f.bonus_payment) AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(sum(f.bonus_grant) AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(sum(f.total_sum) * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(sum(f.total_sum) - coalesce(sum(f.bonus_payment), 0) - sum(f.total_sum) * 0.25
+            AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM fact f JOIN orders o ON o.order_key = f.order_key
+JOIN restaurants r ON r._id = o.restaurant_key
+WHERE o.order_status = 'CLOSED'
+GROUP BY ALL
+"""
+
+
+COURIER_LEDGER_SQL = _ledger_sql()
+COURIER_LEDGER_PER_ORDER_SQL = _ledger_per_order_sql()
+LEDGER_TIER_AUDIT_SQL = _tier_audit_sql()
+RESTAURANT_SETTLEMENT_SQL = _settlement_sql()
