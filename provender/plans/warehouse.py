@@ -44,6 +44,12 @@ TABLE_SCHEMAS = {"dm_users": schemas.DM_USERS, "dm_restaurants": schemas.DM_REST
                  "quarantine": schemas.QUARANTINE}
 
 
+# Sequence number of the staging write that stored a row.  Later layers
+# select staged rows by it, so rows that tie on their version time or arrive
+# late are never skipped by a time cursor.
+LOAD_ID = "_load_id"
+
+
 class Warehouse:
     """A warehouse rooted at one folder; one writer at a time."""
 
@@ -52,6 +58,8 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.cursors = CursorStore(self.store)
         self.mode = mode
+        # Order keys whose dds rows the current refresh rewrote.
+        self.touched_orders: list[DataFrame] = []
 
     # -- table access ------------------------------------------------------
 
@@ -120,11 +128,13 @@ class Warehouse:
                workflow: str | None, cursor_name: str | None = None,
                version: str | None = None) -> int:
         """Upsert one staged batch, then save its cursor; returns rows loaded."""
-        batch = self._materialize(batch)
+        name = STAGED_TABLES[kind]
+        load_id = (self.store.version(name) or 0) + 1
+        batch = self._materialize(batch.withColumn(LOAD_ID, F.lit(load_id).cast("long")))
         n, top = batch_stats(batch, cursor_column or key[0])
         if n == 0:
             return 0
-        self._merge(STAGED_TABLES[kind], batch, key, version=version)
+        self._merge(name, batch, key, version=version)
         if workflow is not None:
             self.cursors.save(workflow, {cursor_name or cursor_column: top})
         return n
@@ -142,18 +152,21 @@ class Warehouse:
     def stage_bonus_users(self, users: DataFrame) -> int:
         return self._stage("bonus_users", staging.bonus_users_copy(users), ["id"], None, None)
 
-    def stage_outbox(self, outbox: DataFrame) -> int:
-        cursor = self.cursors.integer("stg.outbox", "id")
+    def stage_outbox(self, outbox: DataFrame, use_cursor: bool = True) -> int:
+        cursor = self.cursors.integer("stg.outbox", "id") if use_cursor else -1
         return self._stage("outbox", staging.outbox_after(outbox, cursor), ["id"], "id", "stg.outbox")
 
-    def stage_documents(self, kind: str, docs: DataFrame, limit: int | None = None) -> int:
+    def stage_documents(self, kind: str, docs: DataFrame, limit: int | None = None,
+                        use_cursor: bool = True) -> int:
         """Stage changed ``users``, ``restaurants`` or ``orders`` documents.
 
         With ``limit``, only the oldest changes up to that many rows are taken
-        (ties on the boundary time included).
+        (ties on the boundary time included).  Without ``use_cursor`` (a
+        stream, which tracks its own progress) every row after the initial
+        cursor is merged; an older version never replaces a newer one.
         """
         workflow = f"stg.{kind}"
-        cursor = self.cursors.timestamp(workflow, "update_ts")
+        cursor = self.cursors.timestamp(workflow, "update_ts") if use_cursor else DEFAULT_START
         if limit is not None:
             rows, bound = batch_with_ties(docs, "update_ts", cursor, limit)
             if bound is None:
@@ -194,21 +207,21 @@ class Warehouse:
 
     # -- dimensions and fact ----------------------------------------------
 
-    def _changed(self, kind: str, workflow: str, name: str = "update_ts") -> tuple[DataFrame, object]:
-        """Staged rows past the step's cursor, and the cursor to save."""
+    def _changed(self, kind: str, workflow: str) -> tuple[DataFrame, object]:
+        """Staged rows written after the step's last load, and the position to save."""
         staged = self.staged(kind)
         if staged is None:
             return None, None
-        cursor = self.cursors.timestamp(workflow, name)
-        batch = self._materialize(after(staged, "update_ts", cursor))
-        return batch, batch_stats(batch, "update_ts")[1]
+        cursor = self.cursors.integer(workflow, LOAD_ID, 0)
+        batch = self._materialize(after(staged, LOAD_ID, cursor))
+        return batch, batch_stats(batch, LOAD_ID)[1]
 
     def load_users(self) -> None:
         batch, top = self._changed("users", "dds.users")
         if batch is None or top is None:
             return
         self._merge("dm_users", dds.user_rows(batch), ["user_id"], ["user_name", "user_login"])
-        self.cursors.save("dds.users", {"update_ts": top})
+        self.cursors.save("dds.users", {LOAD_ID: top})
 
     def load_restaurants(self) -> None:
         batch, top = self._changed("restaurants", "dds.restaurants")
@@ -216,28 +229,36 @@ class Warehouse:
             return
         self._merge("dm_restaurants", dds.restaurant_rows(batch), ["restaurant_id"],
                     ["restaurant_name", "active_from", "active_to"], version="active_from")
-        self.cursors.save("dds.restaurants", {"update_ts": top})
+        self.cursors.save("dds.restaurants", {LOAD_ID: top})
+
+    def _landing_cursor(self, workflow: str, name: str, column: str):
+        if column == LOAD_ID:
+            return self.cursors.integer(workflow, name, 0)
+        return self.cursors.timestamp(workflow, name, dt.datetime.min)
 
-    def _new_landings(self, landings: DataFrame, workflow: str) -> tuple[DataFrame, object]:
-        cursor = self.cursors.timestamp(workflow, "fetched_at", dt.datetime.min)
-        batch = self._materialize(after(landings, "fetched_at", cursor))
-        return batch, batch_stats(batch, "fetched_at")[1]
+    def _new_landings(self, landings: DataFrame, workflow: str,
+                      column: str) -> tuple[DataFrame, object]:
+        cursor = self._landing_cursor(workflow, column, column)
+        batch = self._materialize(after(landings, column, cursor))
+        return batch, batch_stats(batch, column)[1]
 
-    def load_timestamps(self, landings: DataFrame) -> None:
+    def load_timestamps(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
         """Two inputs, two cursors: a source with no new rows keeps its cursor."""
-        cursor = self.cursors.timestamp("dds.timestamps", "orders")
+        cursor = self.cursors.integer("dds.timestamps", "orders", 0)
         orders = self.staged("orders")
-        orders = (after(orders, "update_ts", cursor) if orders is not None
-                  else self.spark.createDataFrame([], "doc struct<final_status:string, date:timestamp_ntz>, update_ts timestamp_ntz"))
-        orders = self._materialize(orders.select("doc.final_status", "doc.date", "update_ts")
-                                   .select(F.struct("final_status", "date").alias("doc"), "update_ts"))
-        land_cursor = self.cursors.timestamp("dds.timestamps", "deliveries", dt.datetime.min)
-        new_landings = self._materialize(after(landings, "fetched_at", land_cursor)
-                                         .select("delivery_ts", "fetched_at"))
+        if orders is None:
+            orders = self.spark.createDataFrame(
+                [], f"doc struct<final_status:string, date:timestamp_ntz>, {LOAD_ID} long")
+        orders = self._materialize(after(orders, LOAD_ID, cursor)
+                                   .select("doc.final_status", "doc.date", LOAD_ID)
+                                   .select(F.struct("final_status", "date").alias("doc"), LOAD_ID))
+        land_cursor = self._landing_cursor("dds.timestamps", "deliveries", landing_column)
+        new_landings = self._materialize(after(landings, landing_column, land_cursor)
+                                         .select("delivery_ts", landing_column))
         values = dds.timestamp_values(orders, new_landings)
         self._merge("dm_timestamps", dds.timestamp_rows(values), ["ts"])
-        self.cursors.save("dds.timestamps", {"orders": max_value(orders, "update_ts"),
-                                             "deliveries": max_value(new_landings, "fetched_at")})
+        self.cursors.save("dds.timestamps", {"orders": batch_stats(orders, LOAD_ID)[1],
+                                             "deliveries": batch_stats(new_landings, landing_column)[1]})
 
     def load_couriers(self) -> None:
         batch, top = self._changed("couriers", "dds.couriers")
@@ -246,15 +267,16 @@ class Warehouse:
         rows, rejected = dds.courier_rows(batch)
         self._quarantine(rejected, "couriers")
         self._merge("dm_couriers", rows, ["courier_id"], ["courier_name"])
-        self.cursors.save("dds.couriers", {"update_ts": top})
+        self.cursors.save("dds.couriers", {LOAD_ID: top})
 
-    def load_deliveries(self, landings: DataFrame) -> None:
+    def load_deliveries(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
         """Newest landing per delivery: validated, resolved to its courier,
         and the order-to-delivery bridge refreshed for the orders it touches."""
-        batch, top = self._new_landings(landings, "dds.deliveries")
+        batch, top = self._new_landings(landings, "dds.deliveries", landing_column)
         retry = landings.join(self.pending_keys("delivery")
                               .withColumnRenamed("row_key", "delivery_id"), "delivery_id", "left_semi")
-        candidates = batch.unionByName(retry) if top is not None else retry
+        candidates = batch.unionByName(retry, allowMissingColumns=True) if top is not None else retry
+        candidates = candidates.select(*[c for c in landings.columns if c != LOAD_ID])
         latest = self._materialize(latest_per_key(candidates, ["delivery_id"], ["fetched_at"]))
         rows, pending, rejected = dds.delivery_rows(latest, self.table("dm_couriers"))
         self._quarantine(rejected, "deliveries")
@@ -265,7 +287,7 @@ class Warehouse:
         deliveries = self.table("dm_deliveries").join(touched, "order_key", "left_semi")
         self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
         if top is not None:
-            self.cursors.save("dds.deliveries", {"fetched_at": top})
+            self.cursors.save("dds.deliveries", {landing_column: top})
 
     def load_products(self, restaurant_docs: DataFrame) -> None:
         """Every restaurant version past the cursor, as if each were its own run."""
@@ -281,8 +303,8 @@ class Warehouse:
     def load_orders(self) -> DataFrame:
         """Resolve changed and pending orders; returns the keys written this run."""
         staged = self.staged("orders")
-        cursor = self.cursors.timestamp("dds.orders", "update_ts")
-        changed = after(staged, "update_ts", cursor)
+        cursor = self.cursors.integer("dds.orders", LOAD_ID, 0)
+        changed = after(staged, LOAD_ID, cursor)
         retry_keys = self.pending_keys("order").withColumnRenamed("row_key", "object_id")
         bridge = self.table("order_delivery_bridge")
         bridge_keys = bridge.select(F.col("order_id").alias("object_id"))
@@ -298,25 +320,26 @@ class Warehouse:
         keys = retry_keys.unionByName(moved).distinct()
         batch = self._materialize(changed.unionByName(staged.join(keys, "object_id", "left_semi"))
                                   .dropDuplicates(["object_id"]))
-        top = max_value(changed, "update_ts")
+        top = max_value(changed, LOAD_ID)
         rows, pending = dds.order_rows(batch, self.table("dm_restaurants"), self.table("dm_users"),
                                        self.table("dm_timestamps"), bridge)
         rows = self._materialize(rows)
+        self.touched_orders.append(rows.select("order_key"))
         self._merge("dm_orders", rows, ["order_key"])
         self._replace_pending(["order"], pending)
         if top is not None:
-            self.cursors.save("dds.orders", {"update_ts": top})
+            self.cursors.save("dds.orders", {LOAD_ID: top})
         return rows.select("order_key")
 
     def load_fact(self, written_orders: DataFrame) -> None:
         """Fact lines of orders that changed, got a new bonus event, or wait
         in pending; each joined to the full other side."""
         outbox = self.staged("outbox")
-        event_cursor = self.cursors.timestamp("dds.fct", "events")
+        event_cursor = self.cursors.integer("dds.fct", "events", 0)
         bonus = (outbox.where(F.col("event_type") == "bonus_transaction")
                  .where(F.col("event_ts") > ts_literal(DEFAULT_START)))
-        new_events = self._materialize(after(bonus, "event_ts", event_cursor))
-        event_top = max_value(new_events, "event_ts")
+        new_events = self._materialize(after(bonus, LOAD_ID, event_cursor))
+        event_top = max_value(new_events, LOAD_ID)
         new_event_orders = (new_events
                             .select(F.get_json_object("event_value", "$.order_id").alias("order_key"))
                             .where(F.col("order_key").isNotNull()))
@@ -334,23 +357,30 @@ class Warehouse:
             F.get_json_object("event_value", "$.order_id") == F.col("_k"), "left_semi")
         payments = dds.latest_bonus_payments(events)
         rows, pending = dds.fact_rows(lines, orders, self.table("dm_products"), payments)
+        self.touched_orders.append(keys)
         self._merge("fct_product_sales", rows, ["order_sk", "product_sk"])
         self._replace_pending(["order_line"], pending)
         self.cursors.save("dds.fct", {"events": event_top})
 
-    def refresh_dds(self, sources: Sources) -> DataFrame:
-        """Build the eight dds tables in dependency order; report row counts."""
+    def refresh_dds(self, sources: Sources, landings: DataFrame | None = None,
+                    landing_column: str = "fetched_at") -> DataFrame:
+        """Build the eight dds tables in dependency order; report row counts.
+
+        Deliveries come from the landed courier API rows (``delivery_feed``,
+        every fetch kept), read past a cursor on ``landing_column``.
+        """
         for name in ("pending", "quarantine"):
             if not self.has(name):
                 self.store.write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
-        landings = sources.delivery_feed
+        landings = sources.delivery_feed if landings is None else landings
+        self.touched_orders = []
         self.load_users()
         self.load_restaurants()
-        self.load_timestamps(landings)
+        self.load_timestamps(landings, landing_column)
         self.load_couriers()
         if not self.has("dm_couriers"):
             self.store.write("dm_couriers", self.spark.createDataFrame([], schemas.DM_COURIERS))
-        self.load_deliveries(landings)
+        self.load_deliveries(landings, landing_column)
         self.load_products(sources.restaurant_docs)
         for name in ("dm_users", "dm_restaurants", "dm_products"):
             if not self.has(name):
