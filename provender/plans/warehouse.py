@@ -86,8 +86,12 @@ class Warehouse:
 
     def _replace_pending(self, sources: list[str], rows: DataFrame) -> None:
         current = self.table("pending")
+        rows = self._materialize(rows.select(*schemas.PENDING.names))
+        old = current.where(F.col("source").isin(*sources))
+        if rows.isEmpty() and old.isEmpty():
+            return
         kept = current.where(~F.col("source").isin(*sources))
-        self.store.write("pending", kept.unionByName(rows.select(*schemas.PENDING.names)).coalesce(1))
+        self.store.write("pending", kept.unionByName(rows).coalesce(1))
 
     def pending_keys(self, source: str) -> DataFrame:
         pending = self.table("pending")
@@ -255,10 +259,13 @@ class Warehouse:
         land_cursor = self._landing_cursor("dds.timestamps", "deliveries", landing_column)
         new_landings = self._materialize(after(landings, landing_column, land_cursor)
                                          .select("delivery_ts", landing_column))
+        n_orders, top_orders = batch_stats(orders, LOAD_ID)
+        n_landings, top_landings = batch_stats(new_landings, landing_column)
+        if n_orders == 0 and n_landings == 0 and self.has("dm_timestamps"):
+            return
         values = dds.timestamp_values(orders, new_landings)
         self._merge("dm_timestamps", dds.timestamp_rows(values), ["ts"])
-        self.cursors.save("dds.timestamps", {"orders": batch_stats(orders, LOAD_ID)[1],
-                                             "deliveries": batch_stats(new_landings, landing_column)[1]})
+        self.cursors.save("dds.timestamps", {"orders": top_orders, "deliveries": top_landings})
 
     def load_couriers(self) -> None:
         batch, top = self._changed("couriers", "dds.couriers")
@@ -273,6 +280,8 @@ class Warehouse:
         """Newest landing per delivery: validated, resolved to its courier,
         and the order-to-delivery bridge refreshed for the orders it touches."""
         batch, top = self._new_landings(landings, "dds.deliveries", landing_column)
+        if top is None and self.pending_keys("delivery").isEmpty() and self.has("dm_deliveries"):
+            return
         retry = landings.join(self.pending_keys("delivery")
                               .withColumnRenamed("row_key", "delivery_id"), "delivery_id", "left_semi")
         candidates = batch.unionByName(retry, allowMissingColumns=True) if top is not None else retry
@@ -285,7 +294,8 @@ class Warehouse:
         self._replace_pending(["delivery"], pending)
         touched = rows.select("order_key").distinct()
         deliveries = self.table("dm_deliveries").join(touched, "order_key", "left_semi")
-        self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
+        if not self.has("order_delivery_bridge") or not rows.isEmpty():
+            self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
         if top is not None:
             self.cursors.save("dds.deliveries", {landing_column: top})
 
@@ -321,6 +331,8 @@ class Warehouse:
         batch = self._materialize(changed.unionByName(staged.join(keys, "object_id", "left_semi"))
                                   .dropDuplicates(["object_id"]))
         top = max_value(changed, LOAD_ID)
+        if batch.isEmpty() and self.has("dm_orders"):
+            return batch.select(F.col("object_id").alias("order_key"))
         rows, pending = dds.order_rows(batch, self.table("dm_restaurants"), self.table("dm_users"),
                                        self.table("dm_timestamps"), bridge)
         rows = self._materialize(rows)
@@ -347,6 +359,8 @@ class Warehouse:
                           .select(F.substring_index("row_key", "/", 1).alias("order_key")))
         keys = self._materialize(written_orders.unionByName(new_event_orders)
                                  .unionByName(pending_orders).distinct())
+        if keys.isEmpty() and self.has("fct_product_sales"):
+            return
         orders = self.table("dm_orders").join(keys, "order_key", "left_semi")
         staged = (self.staged("orders").join(keys.withColumnRenamed("order_key", "object_id"),
                                              "object_id", "left_semi")
