@@ -23,7 +23,7 @@ from provender import schemas
 from provender.functions.calendar import DEFAULT_START, ts_literal
 from provender.operators.cursors import CursorStore, after, batch_stats, batch_with_ties, max_value
 from provender.operators.quality import FAIL, QUARANTINE, DataQualityError
-from provender.operators.upsert import upsert
+from provender.operators.upsert import changed_rows, upsert
 from provender.operators.versions import latest_per_key
 from provender.plans import dds, marts, staging
 from provender.sources.tables import Sources
@@ -133,6 +133,11 @@ class Warehouse:
                version: str | None = None) -> int:
         """Upsert one staged batch, then save its cursor; returns rows loaded."""
         name = STAGED_TABLES[kind]
+        stored = self.store.read(name)
+        if stored is not None:
+            # Re-read rows identical to the stored ones change nothing, so
+            # they are neither rewritten nor handed to later layers again.
+            batch = changed_rows(stored.drop(LOAD_ID), batch, key)
         load_id = (self.store.version(name) or 0) + 1
         batch = self._materialize(batch.withColumn(LOAD_ID, F.lit(load_id).cast("long")))
         n, top = batch_stats(batch, cursor_column or key[0])
