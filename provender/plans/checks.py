@@ -142,3 +142,61 @@ def data_quality_summary(sources: Sources) -> DataFrame:
         summarize("delivery_feed", sources.delivery_feed, "delivery_id", "fetched_at", None,
                   lambda d: ~delivery_is_valid()),
     ])
+
+
+# Reference SQL (DuckDB, over the raw tables) of the validation jobs.
+_LANDINGS = """landings AS (
+  SELECT * FROM delivery_feed
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)"""
+
+VALIDATE_DELIVERY_RANGES_SQL = f"""
+WITH {_LANDINGS}
+SELECT delivery_id, 'rate_missing' AS reason, rate, tip_sum FROM landings WHERE rate IS NULL
+UNION ALL SELECT delivery_id, 'rate_range', rate, tip_sum FROM landings WHERE rate < 1 OR rate > 5
+UNION ALL SELECT delivery_id, 'tip_missing', rate, tip_sum FROM landings WHERE tip_sum IS NULL
+UNION ALL SELECT delivery_id, 'tip_negative', rate, tip_sum FROM landings WHERE tip_sum < 0
+"""
+
+VALIDATE_REFERENCES_SQL = f"""
+WITH {_LANDINGS},
+orders AS (
+  SELECT * FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1)
+SELECT 'delivery' AS child, delivery_id AS child_key, 'courier' AS parent FROM landings l
+WHERE courier_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM courier_feed c WHERE c._id = l.courier_id)
+UNION
+SELECT 'delivery', delivery_id, 'order' FROM landings l
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_docs o WHERE o._id = l.order_id)
+UNION
+SELECT 'order', _id, 'delivery' FROM orders o
+WHERE final_status IN ('CLOSED', 'CANCELLED')
+  AND NOT EXISTS (SELECT 1 FROM delivery_feed d WHERE d.order_id = o._id)
+"""
+
+
+def _required_sql() -> str:
+    parts = []
+    for table, cols in REQUIRED_COLUMNS.items():
+        for c in cols:
+            ref = ".".join(f'"{p}"' for p in c.split("."))
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {ref} IS NULL) AS BIGINT) AS null_rows "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_REQUIRED_COLUMNS_SQL = _required_sql()
+
+QUARANTINE_MALFORMED_EVENTS_SQL = """
+WITH checked AS (
+  SELECT id, event_ts, CASE WHEN json_valid(event_value) THEN event_value END AS j
+  FROM bonus_outbox WHERE event_type = 'bonus_transaction'),
+reasons AS (
+  SELECT id, event_ts,
+         CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed_json'
+              WHEN json_extract_string(j, '$.order_id') IS NULL THEN 'no_order_id'
+              WHEN json_type(j, '$.product_payments') IS DISTINCT FROM 'ARRAY' THEN 'no_payments'
+         END AS reason
+  FROM checked)
+SELECT id, event_ts, reason FROM reasons WHERE reason IS NOT NULL
+"""

@@ -351,3 +351,58 @@ fact AS (
 FACT_PRODUCT_SALES_SQL = DDS_FULL_LOAD_SQL + "SELECT * FROM fact"
 
 ORDER_DELIVERY_BRIDGE_SQL = DDS_FULL_LOAD_SQL + "SELECT * FROM bridge"
+
+DDS_REFRESH_SQL = DDS_FULL_LOAD_SQL + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT 'dm_users' AS table_name, (SELECT count(*) FROM users) AS row_count
+  UNION ALL SELECT 'dm_restaurants', (SELECT count(*) FROM restaurants)
+  UNION ALL SELECT 'dm_timestamps', (SELECT count(*) FROM stamps)
+  UNION ALL SELECT 'dm_couriers', (SELECT count(*) FROM couriers)
+  UNION ALL SELECT 'dm_deliveries', (SELECT count(*) FROM deliveries)
+  UNION ALL SELECT 'dm_products', (SELECT count(*) FROM products)
+  UNION ALL SELECT 'dm_orders', (SELECT count(*) FROM orders)
+  UNION ALL SELECT 'fct_product_sales', (SELECT count(*) FROM fact))
+"""
+
+# Rows held back on a full load, with the time each arrived: an order's (and
+# its lines') newest version time, a delivery's newest fetch time.
+_PENDING_ROWS_SQL = DDS_FULL_LOAD_SQL + """,
+valid_landings AS (
+  SELECT * FROM (
+    SELECT * FROM delivery_feed
+    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)
+  WHERE rate BETWEEN 1 AND 5 AND tip_sum >= 0),
+held AS (SELECT * FROM latest_orders h
+         WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_key = h._id)),
+pending_rows AS (
+  SELECT 'order' AS source, _id AS row_key, 'restaurant' AS missing, update_ts AS arrived_at
+  FROM held h WHERE NOT EXISTS (SELECT 1 FROM restaurants r WHERE r._id = h.restaurant.id)
+  UNION ALL
+  SELECT 'order', _id, 'user', update_ts FROM held h
+  WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u._id = h."user".id)
+  UNION ALL
+  SELECT 'order', _id, 'timestamp', update_ts FROM held h
+  WHERE NOT EXISTS (SELECT 1 FROM stamps t WHERE t.ts = h.date)
+  UNION ALL
+  SELECT 'order', _id, 'delivery', update_ts FROM held h
+  WHERE NOT EXISTS (SELECT 1 FROM bridge b WHERE b.order_id = h._id)
+  UNION ALL
+  SELECT 'delivery', delivery_id, 'courier', fetched_at FROM valid_landings v
+  WHERE NOT EXISTS (SELECT 1 FROM couriers c WHERE c.courier_id = v.courier_id)
+  UNION ALL
+  SELECT 'order_line', l.order_key || '/' || l.product_id,
+         CASE WHEN pr.product_id IS NULL THEN 'product' ELSE 'bonus' END, lo.update_ts
+  FROM lines l
+  JOIN latest_orders lo ON lo._id = l.order_key
+  LEFT JOIN products pr ON pr.product_id = l.product_id
+  LEFT JOIN payments p ON p.order_id = l.order_key AND p.product_id = l.product_id
+  WHERE l.product_id IS NOT NULL AND (pr.product_id IS NULL OR p.order_id IS NULL))
+"""
+
+PENDING_UNMATCHED_ROWS_SQL = _PENDING_ROWS_SQL + "SELECT source, row_key, missing FROM pending_rows"
+
+PENDING_BACKLOG_REPORT_SQL = _PENDING_ROWS_SQL + """
+SELECT source, missing, CAST(count(*) AS BIGINT) AS pending, min(arrived_at) AS oldest,
+       CAST(0 AS BIGINT) AS expired
+FROM pending_rows GROUP BY ALL
+"""

@@ -269,3 +269,31 @@ COURIER_LEDGER_SQL = _ledger_sql()
 COURIER_LEDGER_PER_ORDER_SQL = _ledger_per_order_sql()
 LEDGER_TIER_AUDIT_SQL = _tier_audit_sql()
 RESTAURANT_SETTLEMENT_SQL = _settlement_sql()
+
+MART_REFRESH_SQL = f"""
+SELECT 'dm_courier_ledger' AS mart, CAST((SELECT count(*) FROM ({COURIER_LEDGER_SQL})) AS BIGINT)
+         AS rows_written,
+       (SELECT strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S') FROM delivery_feed) AS cursor_value
+UNION ALL
+SELECT 'dm_settlement_report', CAST((SELECT count(*) FROM ({RESTAURANT_SETTLEMENT_SQL})) AS BIGINT),
+       (SELECT strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S') FROM delivery_feed)
+"""
+
+VALIDATE_LEDGER_SQL = f"""
+WITH ledger AS (SELECT * FROM ({COURIER_LEDGER_SQL}))
+SELECT 'required' AS rule, CAST(count(*) FILTER (WHERE courier_id IS NULL OR courier_name IS NULL
+         OR settlement_year IS NULL OR settlement_month IS NULL OR orders_count IS NULL
+         OR rate_avg IS NULL OR orders_total_sum IS NULL OR order_processing_fee IS NULL
+         OR courier_order_sum IS NULL OR courier_tips_sum IS NULL OR courier_reward_sum IS NULL)
+         AS BIGINT) AS violations FROM ledger
+UNION ALL SELECT 'year', CAST(count(*) FILTER (WHERE settlement_year < 2022 OR settlement_year > 2499)
+         AS BIGINT) FROM ledger
+UNION ALL SELECT 'month', CAST(count(*) FILTER (WHERE settlement_month < 1 OR settlement_month > 12)
+         AS BIGINT) FROM ledger
+UNION ALL SELECT 'rate', CAST(count(*) FILTER (WHERE rate_avg < 1 OR rate_avg > 5) AS BIGINT) FROM ledger
+UNION ALL SELECT 'non_negative', CAST(count(*) FILTER (WHERE orders_count < 0 OR orders_total_sum < 0
+         OR order_processing_fee < 0 OR courier_order_sum < 0 OR courier_tips_sum < 0
+         OR courier_reward_sum < 0) AS BIGINT) FROM ledger
+UNION ALL SELECT 'unique', CAST(count(*) - count(DISTINCT (courier_id, settlement_year, settlement_month))
+         AS BIGINT) FROM ledger
+"""

@@ -96,3 +96,67 @@ def merge_landings(feed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("landings"))
             .select("delivery_id", "_row.order_id", "_row.courier_id", "_row.address",
                     "_row.delivery_ts", "_row.rate", "_row.tip_sum", "last_fetched_at", "landings"))
+
+
+# Reference SQL (DuckDB, over the raw tables) of the relational staging loads
+# from empty cursors, and of the merge of all delivery landings.
+STAGE_BONUS_RANKS_SQL = "SELECT id, name, bonus_percent, min_payment_threshold FROM bonus_ranks"
+STAGE_BONUS_RANKS_FIRST_PAGE_SQL = STAGE_BONUS_RANKS_SQL + " WHERE id > -1 ORDER BY id LIMIT 1"
+STAGE_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users"
+STAGE_BONUS_OUTBOX_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox WHERE id > -1"
+
+MERGE_LANDINGS_SQL = """
+WITH counts AS (
+  SELECT delivery_id, CAST(count(DISTINCT fetched_at) AS BIGINT) AS landings
+  FROM delivery_feed GROUP BY delivery_id),
+newest AS (
+  SELECT * FROM delivery_feed
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)
+SELECT n.delivery_id, n.order_id, n.courier_id, n.address, n.delivery_ts, n.rate, n.tip_sum,
+       n.fetched_at AS last_fetched_at, c.landings
+FROM newest n JOIN counts c USING (delivery_id)
+"""
+
+DOCUMENT_BATCH_WITH_TIES_SQL = """
+WITH candidates AS (
+  SELECT _id, final_status, update_ts FROM order_docs
+  WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'),
+bound AS (SELECT max(update_ts) AS u FROM (
+  SELECT update_ts FROM candidates ORDER BY update_ts LIMIT 10000))
+SELECT c.* FROM candidates c, bound WHERE c.update_ts <= bound.u
+"""
+
+STAGE_ALL_SOURCES_SQL = """
+WITH run AS (SELECT max(fetched_at) AS as_of FROM delivery_feed)
+SELECT staged_table, CAST(rows_loaded AS BIGINT) AS rows_loaded FROM (
+  SELECT 'ranks' AS staged_table, (SELECT count(*) FROM bonus_ranks) AS rows_loaded
+  UNION ALL SELECT 'bonus_users', (SELECT count(*) FROM bonus_users)
+  UNION ALL SELECT 'outbox', (SELECT count(*) FROM bonus_outbox WHERE id > -1)
+  UNION ALL SELECT 'users', (SELECT count(DISTINCT _id) FROM user_docs
+                             WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00')
+  UNION ALL SELECT 'restaurants', (SELECT count(DISTINCT _id) FROM restaurant_docs
+                                   WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00')
+  UNION ALL SELECT 'orders', (SELECT count(DISTINCT _id) FROM order_docs
+                              WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00')
+  UNION ALL SELECT 'couriers', (SELECT count(DISTINCT _id) FROM courier_feed)
+  UNION ALL SELECT 'deliveries', (SELECT count(DISTINCT delivery_id) FROM delivery_feed, run
+                                  WHERE fetched_at <= run.as_of
+                                    AND delivery_ts >= run.as_of - INTERVAL 7 DAY))
+"""
+
+LOAD_CURSOR_STATE_SQL = """
+SELECT 'outbox' AS workflow_key, CAST(coalesce(max(id), -1) AS VARCHAR) AS cursor_value
+FROM bonus_outbox
+UNION ALL
+SELECT 'users', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01 00:00:00'),
+                         '%Y-%m-%d %H:%M:%S.%f')
+FROM user_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+UNION ALL
+SELECT 'restaurants', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01 00:00:00'),
+                               '%Y-%m-%d %H:%M:%S.%f')
+FROM restaurant_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+UNION ALL
+SELECT 'orders', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01 00:00:00'),
+                          '%Y-%m-%d %H:%M:%S.%f')
+FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+"""
