@@ -222,7 +222,7 @@ def pending_backlog_report(spark: SparkSession, folder: str, as_of: dt.datetime
     wh = loaded_warehouse(spark, folder)
     if as_of is None:
         as_of = max_value(read_table(spark, folder, "order_docs"), "update_ts")
-    before = wh.table("pending").checkpoint(eager=True)
+    before = wh._materialize(wh.table("pending"))
     expired = wh.expire_pending(as_of, max_age)
     expired_counts = expired.groupBy("source", "missing").agg(F.count(F.lit(1)).alias("expired"))
     return (before.groupBy("source", "missing")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender import schemas
-from provender.functions.calendar import DEFAULT_START, ts_literal
+from provender.functions.calendar import DEFAULT_START, parse_cursor_ts, ts_literal
 from provender.operators.cursors import CursorStore, after, batch_stats, batch_with_ties, max_value
 from provender.operators.quality import FAIL, QUARANTINE, DataQualityError
 from provender.operators.upsert import changed_rows, upsert
@@ -79,8 +79,10 @@ class Warehouse:
         return self.store.write(name, upsert(current, batch, key, update, version))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        """Cut lineage: later actions on the batch read its checkpoint files."""
-        return df.checkpoint(eager=True)
+        """Write a batch once under the warehouse's work folder and read it
+        back, so the later count, cursor and upsert read files instead of
+        recomputing the batch, and its lineage is cut."""
+        return self.store.scratch(df)
 
     # -- pending and quarantine -------------------------------------------
 
@@ -449,6 +451,28 @@ class Warehouse:
         if bad and self.mode == FAIL:
             raise DataQualityError(f"ledger: {[(r.rule, r.violations) for r in bad]}")
 
+    # -- user-defined loads -----------------------------------------------------
+
+    def incremental_load(self, workflow: str, source: DataFrame, cursor_column: str,
+                         transform, table: str, key: list[str],
+                         update_columns: list[str] | None = None,
+                         version: str | None = None) -> int:
+        """Load any ``transform`` (a ``DataFrame -> DataFrame`` function) of the
+        source rows past the workflow's cursor into ``table``, upserted by
+        ``key``; the cursor (the largest ``cursor_column`` read) is saved after
+        the write.  Returns the number of source rows read."""
+        saved = self.cursors.settings(workflow).get(cursor_column)
+        position = None
+        if saved is not None:
+            position = int(saved) if saved.lstrip("-").isdigit() else parse_cursor_ts(saved)
+        rows = self._materialize(after(source, cursor_column, position))
+        n, top = batch_stats(rows, cursor_column)
+        if n == 0:
+            return 0
+        self._merge(table, transform(rows), key, update_columns, version)
+        self.cursors.save(workflow, {cursor_column: top})
+        return n
+
     # -- whole runs ------------------------------------------------------------
 
     def run(self, sources: Sources, as_of: dt.datetime | None = None) -> DataFrame:

@@ -107,5 +107,9 @@ def read_paged_api(spark: SparkSession, schema: StructType | str, fetch=http_fet
     df = reader.load()
     if landing is None:
         return df
-    df.write.mode("overwrite").json(landing)
-    return spark.read.schema(schema if isinstance(schema, StructType) else ddl).json(landing)
+    # Landed pages keep full microseconds (Spark's JSON default is milliseconds).
+    formats = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    df.write.mode("overwrite").options(**formats).json(landing)
+    return (spark.read.schema(schema if isinstance(schema, StructType) else ddl)
+            .options(**formats).json(landing))

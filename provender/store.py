@@ -12,6 +12,8 @@ is read and written by the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -75,4 +77,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        if partition_by:
+            return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def scratch(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a fresh folder under ``_work`` and read it back."""
+        target = f"{self.root}/_work/{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)

@@ -71,7 +71,7 @@ def stage_outbox_events(outbox: DataFrame, wh: Warehouse, checkpoint: str, **tri
     def body(batch):
         rows = batch.select("id", "event_ts", "event_type", "event_value",
                             json_object_is_valid(F.col("event_value")).alias("valid_json"))
-        rows = rows.checkpoint(eager=True)
+        rows = wh._materialize(rows)
         if rows.isEmpty():
             return
         wh._merge("stream_outbox", rows, ["id"])
@@ -91,7 +91,7 @@ def merge_delivery_landings(feed: DataFrame, wh: Warehouse, checkpoint: str,
     table = "delivery_current"
 
     def body(batch):
-        batch = batch.checkpoint(eager=True)
+        batch = wh._materialize(batch)
         if batch.isEmpty():
             return
         stored = wh.store.read(table)
@@ -159,13 +159,13 @@ def _untag(batch: DataFrame, source: str) -> DataFrame:
 
 def _ingest(wh: Warehouse, batch: DataFrame, kinds: set[str]) -> None:
     """Land one micro-batch of the unioned streams into staging."""
-    batch = batch.checkpoint(eager=True)
+    batch = wh._materialize(batch)
     if "orders" in kinds:
         wh.stage_documents("orders", _untag(batch, "orders"), use_cursor=False)
     if "outbox" in kinds:
         wh.stage_outbox(_untag(batch, "outbox"), use_cursor=False)
     if "deliveries" in kinds:
-        rows = _untag(batch, "deliveries").checkpoint(eager=True)
+        rows = wh._materialize(_untag(batch, "deliveries"))
         if not rows.isEmpty():
             load_id = (wh.store.version("stg_landings") or 0) + 1
             rows = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long"))
@@ -249,7 +249,7 @@ def refresh_courier_ledger(orders: DataFrame, outbox: DataFrame, deliveries: Dat
         _ingest(wh, batch, {"orders", "outbox", "deliveries"})
         touched = _refresh(wh, static, streamed_deliveries=True)
         if touched is not None:
-            refresh_ledger_groups(wh, touched.checkpoint(eager=True))
+            refresh_ledger_groups(wh, wh._materialize(touched))
     stream = _union_streams({"orders": orders, "outbox": outbox, "deliveries": deliveries})
     return _start(stream, _guarded(wh, "ledger", body), checkpoint, **trigger)
 
@@ -264,6 +264,6 @@ def refresh_restaurant_settlement(orders: DataFrame, outbox: DataFrame, wh: Ware
         _ingest(wh, batch, {"orders", "outbox"})
         touched = _refresh(wh, static, streamed_deliveries=False)
         if touched is not None:
-            refresh_settlement_groups(wh, touched.checkpoint(eager=True))
+            refresh_settlement_groups(wh, wh._materialize(touched))
     stream = _union_streams({"orders": orders, "outbox": outbox})
     return _start(stream, _guarded(wh, "settlement", body), checkpoint, **trigger)
