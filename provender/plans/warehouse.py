@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,10 @@ TABLE_SCHEMAS = {"dm_users": schemas.DM_USERS, "dm_restaurants": schemas.DM_REST
 LOAD_ID = "_load_id"
 
 
+# Landed courier API rows of a stream, stamped with LOAD_ID.
+LANDINGS = "stg_landings"
+
+
 class Warehouse:
     """A warehouse rooted at one folder; one writer at a time."""
 
@@ -60,6 +65,7 @@ class Warehouse:
         self.mode = mode
         # Order keys whose dds rows the current refresh rewrote.
         self.touched_orders: list[DataFrame] = []
+        self._kept: list[DataFrame] = []
 
     # -- table access ------------------------------------------------------
 
@@ -79,10 +85,22 @@ class Warehouse:
         return self.store.write(name, upsert(current, batch, key, update, version))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        """Write a batch once under the warehouse's work folder and read it
-        back, so the later count, cursor and upsert read files instead of
-        recomputing the batch, and its lineage is cut."""
-        return self.store.scratch(df)
+        """Keep a batch for the step's count, cursor and upsert.
+
+        The batch is persisted (memory, spilling to disk) and built by the
+        step's first action.  Its plan only reads immutable table versions
+        and sources, so a lost executor's blocks are rebuilt exactly from
+        them.  Batches are released when the run ends.
+        """
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the batches kept during the current run."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept = []
 
     # -- pending and quarantine -------------------------------------------
 
@@ -221,9 +239,9 @@ class Warehouse:
     def _changed(self, kind: str, workflow: str) -> tuple[DataFrame, object]:
         """Staged rows written after the step's last load, and the position to save."""
         staged = self.staged(kind)
-        if staged is None:
-            return None, None
         cursor = self.cursors.integer(workflow, LOAD_ID, 0)
+        if staged is None or not self._has_new(STAGED_TABLES[kind], cursor):
+            return None, None
         batch = self._materialize(after(staged, LOAD_ID, cursor))
         return batch, batch_stats(batch, LOAD_ID)[1]
 
@@ -242,6 +260,19 @@ class Warehouse:
                     ["restaurant_name", "active_from", "active_to"], version="active_from")
         self.cursors.save("dds.restaurants", {LOAD_ID: top})
 
+    def _has_new(self, table: str, cursor: int) -> bool:
+        """Whether ``table`` was written after load ``cursor``.
+
+        Rows carry the number of the write that stored them (a table
+        version, or the partition of an append-only table), so this needs
+        only the folder listing, not a Spark job.
+        """
+        if table == LANDINGS:
+            version = self.store.last_partition(table, LOAD_ID)
+        else:
+            version = self.store.version(table)
+        return version is not None and version > cursor
+
     def _landing_cursor(self, workflow: str, name: str, column: str):
         if column == LOAD_ID:
             return self.cursors.integer(workflow, name, 0)
@@ -260,10 +291,13 @@ class Warehouse:
         if orders is None:
             orders = self.spark.createDataFrame(
                 [], f"doc struct<final_status:string, date:timestamp_ntz>, {LOAD_ID} long")
+        land_cursor = self._landing_cursor("dds.timestamps", "deliveries", landing_column)
+        if (self.has("dm_timestamps") and not self._has_new(STAGED_TABLES["orders"], cursor)
+                and landing_column == LOAD_ID and not self._has_new(LANDINGS, land_cursor)):
+            return
         orders = self._materialize(after(orders, LOAD_ID, cursor)
                                    .select("doc.final_status", "doc.date", LOAD_ID)
                                    .select(F.struct("final_status", "date").alias("doc"), LOAD_ID))
-        land_cursor = self._landing_cursor("dds.timestamps", "deliveries", landing_column)
         new_landings = self._materialize(after(landings, landing_column, land_cursor)
                                          .select("delivery_ts", landing_column))
         n_orders, top_orders = batch_stats(orders, LOAD_ID)
@@ -286,6 +320,12 @@ class Warehouse:
     def load_deliveries(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
         """Newest landing per delivery: validated, resolved to its courier,
         and the order-to-delivery bridge refreshed for the orders it touches."""
+        if (landing_column == LOAD_ID and self.has("dm_deliveries")
+                and not self._has_new(LANDINGS, self._landing_cursor(
+                    "dds.deliveries", LOAD_ID, LOAD_ID))
+                and not self._has_new("dm_couriers", self.cursors.integer(
+                    "dds.deliveries", "couriers_version", 0))):
+            return
         batch, top = self._new_landings(landings, "dds.deliveries", landing_column)
         if top is None and self.pending_keys("delivery").isEmpty() and self.has("dm_deliveries"):
             return
@@ -303,8 +343,8 @@ class Warehouse:
         deliveries = self.table("dm_deliveries").join(touched, "order_key", "left_semi")
         if not self.has("order_delivery_bridge") or not rows.isEmpty():
             self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
-        if top is not None:
-            self.cursors.save("dds.deliveries", {landing_column: top})
+        self.cursors.save("dds.deliveries", {landing_column: top,
+                                             "couriers_version": self.store.version("dm_couriers")})
 
     def load_products(self, restaurant_docs: DataFrame) -> None:
         """Every restaurant version past the cursor, as if each were its own run."""
@@ -479,7 +519,10 @@ class Warehouse:
         """Staging, dds and both marts in order; returns the courier ledger."""
         if as_of is None:
             as_of = max_value(sources.delivery_feed, "fetched_at") or DEFAULT_START
-        self.stage_all(sources, as_of)
-        self.refresh_dds(sources)
-        self.refresh_marts(as_of)
+        try:
+            self.stage_all(sources, as_of)
+            self.refresh_dds(sources)
+            self.refresh_marts(as_of)
+        finally:
+            self.release()
         return self.table("dm_courier_ledger")

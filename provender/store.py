@@ -86,3 +86,31 @@ class TableStore:
         target = f"{self.root}/_work/{uuid.uuid4().hex}"
         df.write.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
+
+    def append(self, name: str, df: DataFrame, column: str, value: int) -> None:
+        """Append ``df`` as the partition ``column=value`` of an append-only table.
+
+        Each append is its own folder, committed by Spark's job commit, so a
+        failed append leaves nothing visible and readers prune by ``column``.
+        """
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{column}={value}")
+
+    def last_partition(self, name: str, column: str) -> int | None:
+        """Largest committed ``column`` value of an append-only table."""
+        path = self._path_cls(f"{self.root}/{name}")
+        if not self._fs.exists(path):
+            return None
+        found = []
+        prefix = f"{column}="
+        for status in self._fs.listStatus(path):
+            base = status.getPath().getName()
+            if base.startswith(prefix) and base[len(prefix):].isdigit():
+                marker = self._path_cls(f"{self.root}/{name}/{base}/_SUCCESS")
+                if self._fs.exists(marker):
+                    found.append(int(base[len(prefix):]))
+        return max(found) if found else None
+
+    def read_appended(self, name: str) -> DataFrame | None:
+        if self.last_partition(name, "_load_id") is None:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from provender import schemas
+from provender.functions.calendar import literal
 from provender.functions.documents import json_object_is_valid
 from provender.operators.upsert import upsert
 from provender.plans import marts
-from provender.plans.warehouse import LOAD_ID, Warehouse
+from provender.plans.warehouse import LANDINGS, LOAD_ID, Warehouse
 from provender.sources.tables import Sources
 
 
@@ -52,7 +53,10 @@ def _guarded(wh: Warehouse, name: str, body):
     def handler(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        body(batch)
+        try:
+            body(batch)
+        finally:
+            wh.release()
         ledger.commit(batch_id)
     return handler
 
@@ -167,13 +171,17 @@ def _ingest(wh: Warehouse, batch: DataFrame, kinds: set[str]) -> None:
     if "deliveries" in kinds:
         rows = wh._materialize(_untag(batch, "deliveries"))
         if not rows.isEmpty():
-            load_id = (wh.store.version("stg_landings") or 0) + 1
-            rows = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long"))
-            current = wh.store.read("stg_landings")
-            new = rows if current is None else rows.join(
-                current.select("delivery_id", "fetched_at"), ["delivery_id", "fetched_at"], "left_anti")
-            merged = new if current is None else current.unionByName(new)
-            wh.store.write("stg_landings", merged.dropDuplicates(["delivery_id", "fetched_at"]))
+            load_id = (wh.store.last_partition(LANDINGS, LOAD_ID) or 0) + 1
+            current = wh.store.read_appended(LANDINGS)
+            if current is not None:
+                # Exact repeats share their fetch time, so only landings from
+                # the batch's earliest fetch time on need comparing.
+                low = rows.agg(F.min("fetched_at")).collect()[0][0]
+                seen = (current.where(F.col("fetched_at") >= literal(low))
+                        .select("delivery_id", "fetched_at"))
+                rows = rows.join(seen, ["delivery_id", "fetched_at"], "left_anti")
+            wh.store.append(LANDINGS, rows.dropDuplicates(["delivery_id", "fetched_at"]),
+                            LOAD_ID, load_id)
 
 
 def prepare_static(wh: Warehouse, static: Sources) -> None:
@@ -186,7 +194,7 @@ def prepare_static(wh: Warehouse, static: Sources) -> None:
 def _refresh(wh: Warehouse, static: Sources, streamed_deliveries: bool) -> DataFrame | None:
     """Incremental dds refresh; returns the order keys it touched."""
     if streamed_deliveries:
-        landings = wh.store.read("stg_landings")
+        landings = wh.store.read_appended(LANDINGS)
         if landings is None:
             landings = wh.spark.createDataFrame(
                 [], schemas.StructType(schemas.DELIVERY_FEED.fields +
