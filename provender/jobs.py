@@ -249,6 +249,11 @@ def restaurant_settlement(spark, folder):
     return _dds(spark, folder, "dm_settlement_report", schemas.SETTLEMENT.names)
 
 
+def ledger_method_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Payout per courier-month under the line ledger and the per-order ledger."""
+    return marts.ledger_method_gap(loaded_warehouse(spark, folder).ledger_input())
+
+
 def ledger_tier_audit(spark: SparkSession, folder: str) -> DataFrame:
     return marts.ledger_tier_audit(loaded_warehouse(spark, folder).ledger_input())
 

@@ -297,3 +297,34 @@ UNION ALL SELECT 'non_negative', CAST(count(*) FILTER (WHERE orders_count < 0 OR
 UNION ALL SELECT 'unique', CAST(count(*) - count(DISTINCT (courier_id, settlement_year, settlement_month))
          AS BIGINT) FROM ledger
 """
+
+
+def ledger_method_gap(inputs: DataFrame, tiers=COURIER_TIERS) -> DataFrame:
+    """Per courier-month: the payout of the product-line ledger next to the
+    per-order ledger, and the difference (line minus order).
+
+    The line ledger counts a multi-product order once per line, weighting its
+    rating and tip by its line count, and applies the minimum to the month;
+    this report shows where that changes what a courier is paid.
+    """
+    lines = courier_ledger(inputs, tiers).select(
+        *LEDGER_KEY, F.col("orders_count").alias("line_count"),
+        F.col("courier_reward_sum").alias("line_reward_sum"))
+    orders = courier_ledger_per_order(inputs, tiers).select(
+        *LEDGER_KEY, "orders_count", F.col("courier_reward_sum").alias("order_reward_sum"))
+    return (lines.join(orders, LEDGER_KEY)
+            .select(*LEDGER_KEY, "line_count", "orders_count", "line_reward_sum",
+                    "order_reward_sum",
+                    (F.col("line_reward_sum") - F.col("order_reward_sum"))
+                    .cast("decimal(14,2)").alias("reward_gap")))
+
+
+LEDGER_METHOD_GAP_SQL = f"""
+SELECT l.courier_id, l.settlement_year, l.settlement_month, l.orders_count AS line_count,
+       o.orders_count, l.courier_reward_sum AS line_reward_sum,
+       o.courier_reward_sum AS order_reward_sum,
+       CAST(l.courier_reward_sum - o.courier_reward_sum AS DECIMAL(14,2)) AS reward_gap
+FROM ({COURIER_LEDGER_SQL}) l
+JOIN ({COURIER_LEDGER_PER_ORDER_SQL}) o
+  USING (courier_id, settlement_year, settlement_month)
+"""
