@@ -100,24 +100,30 @@ def json_object_is_valid(text: Column) -> Column:
     return parsed.isNotNull() & (F.schema_of_variant(parsed).startswith("OBJECT"))
 
 
+_TRANSACTION_DDL = ("struct<order_id:string,user_id:string,product_payments:array<struct<"
+                    "product_id:string,price:string,quantity:string,product_cost:string,"
+                    "bonus_payment:string,bonus_grant:string>>>")
+
+
 def parse_bonus_transactions(events: DataFrame) -> DataFrame:
     """One typed row per product payment of valid ``bonus_transaction`` events.
 
     Output: event_id, event_ts, order_id, user_id, position, product_id,
-    quantity, price, product_cost, bonus_payment, bonus_grant.  Quoted numbers
-    parse to the same value; absent or non-numeric fields are null.  Events
-    whose payload is not a JSON object, and empty or missing payment arrays,
-    give no rows.
+    quantity, price, product_cost, bonus_payment, bonus_grant.  Each payload
+    is parsed once; numeric leaves are read as text, so quoted numbers
+    ("20.00") and bare numbers parse to the same value, and absent or
+    non-numeric fields are null.  Payloads that are not a JSON object, and
+    empty or missing payment arrays, give no rows.
     """
+    parsed = F.try_variant_get(F.try_parse_json(F.col("event_value")), "$", _TRANSACTION_DDL)
     tx = (events
           .where(F.col("event_type") == "bonus_transaction")
-          .where(json_object_is_valid(F.col("event_value")))
-          .select(F.col("id").alias("event_id"), "event_ts",
-                  F.from_json("event_value", schemas.BONUS_TRANSACTION_TEXT).alias("p")))
+          .select(F.col("id").alias("event_id"), "event_ts", parsed.alias("p"))
+          .where(F.col("p").isNotNull()))
     return (tx
             .select("event_id", "event_ts",
                     F.col("p.order_id").alias("order_id"),
-                    F.col("p.user_id").try_cast("bigint").alias("user_id"),
+                    F.trim(F.col("p.user_id")).try_cast("bigint").alias("user_id"),
                     F.posexplode("p.product_payments").alias("position", "pay"))
             .select("event_id", "event_ts", "order_id", "user_id",
                     F.col("position").cast("int").alias("position"),

@@ -64,6 +64,9 @@ def changed_rows(target: DataFrame | None, batch: DataFrame, key: list[str]) ->
     if target is None:
         return batch
     shared = [c for c in batch.columns if c in target.columns and c not in key]
+    # Narrow the stored side to the batch's keys first: a semi join whose
+    # small side (the batch keys) Spark can broadcast after measuring it.
+    target = target.join(batch.select(*key), on=key, how="left_semi")
     t = target.select(*key, *shared).withColumn("_stored", F.lit(True)).alias("t")
     joined = batch.alias("b").join(t, on=key, how="left")
     keep = F.col("t._stored").isNull()

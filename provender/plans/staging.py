@@ -37,8 +37,16 @@ def bonus_users_copy(users: DataFrame) -> DataFrame:
 
 
 def outbox_after(outbox: DataFrame, cursor: int) -> DataFrame:
-    """Outbox events past the id cursor, all types, payload kept as raw text."""
-    return after(outbox.select("id", "event_ts", "event_type", "event_value"), "id", cursor)
+    """Outbox events past the id cursor, all types, payload kept as raw text.
+
+    ``order_key``, the order a bonus transaction pays for, is read from the
+    payload once here, so later steps select events by a column instead of
+    parsing every payload on every run.
+    """
+    rows = after(outbox.select("id", "event_ts", "event_type", "event_value"), "id", cursor)
+    return rows.withColumn("order_key", F.when(
+        F.col("event_type") == "bonus_transaction",
+        F.get_json_object("event_value", "$.order_id")))
 
 
 def stage_documents(docs: DataFrame, cursor=None, key: str = "_id",

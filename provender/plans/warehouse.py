@@ -58,7 +58,13 @@ LANDINGS = "stg_landings"
 class Warehouse:
     """A warehouse rooted at one folder; one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, mode: str = QUARANTINE):
+    def __init__(self, spark: SparkSession, root: str, mode: str = QUARANTINE,
+                 materialize: str = "persist"):
+        """``mode``: ``quarantine`` sets rule-breaking rows aside, ``fail``
+        stops the load.  ``materialize``: how a step keeps its batch —
+        ``persist`` (memory and disk, rebuilt from immutable inputs if an
+        executor is lost), ``write`` (Parquet under the warehouse folder) or
+        ``checkpoint`` (Spark's reliable checkpoint directory)."""
         self.spark = spark
         self.store = TableStore(spark, root)
         self.cursors = CursorStore(self.store)
@@ -66,6 +72,7 @@ class Warehouse:
         # Order keys whose dds rows the current refresh rewrote.
         self.touched_orders: list[DataFrame] = []
         self._kept: list[DataFrame] = []
+        self.materialize_mode = materialize
 
     # -- table access ------------------------------------------------------
 
@@ -92,6 +99,10 @@ class Warehouse:
         and sources, so a lost executor's blocks are rebuilt exactly from
         them.  Batches are released when the run ends.
         """
+        if self.materialize_mode == "write":
+            return self.store.scratch(df)
+        if self.materialize_mode == "checkpoint":
+            return df.checkpoint(eager=True)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._kept.append(kept)
         return kept
@@ -383,8 +394,11 @@ class Warehouse:
         rows, pending = dds.order_rows(batch, self.table("dm_restaurants"), self.table("dm_users"),
                                        self.table("dm_timestamps"), bridge)
         rows = self._materialize(rows)
+        if self.has("dm_orders"):
+            rows = self._materialize(changed_rows(self.table("dm_orders"), rows, ["order_key"]))
         self.touched_orders.append(rows.select("order_key"))
-        self._merge("dm_orders", rows, ["order_key"])
+        if not rows.isEmpty() or not self.has("dm_orders"):
+            self._merge("dm_orders", rows, ["order_key"])
         self._replace_pending(["order"], pending)
         if top is not None:
             self.cursors.save("dds.orders", {LOAD_ID: top})
@@ -399,9 +413,7 @@ class Warehouse:
                  .where(F.col("event_ts") > ts_literal(DEFAULT_START)))
         new_events = self._materialize(after(bonus, LOAD_ID, event_cursor))
         event_top = max_value(new_events, LOAD_ID)
-        new_event_orders = (new_events
-                            .select(F.get_json_object("event_value", "$.order_id").alias("order_key"))
-                            .where(F.col("order_key").isNotNull()))
+        new_event_orders = new_events.select("order_key").where(F.col("order_key").isNotNull())
         pending_orders = (self.pending_keys("order_line")
                           .select(F.substring_index("row_key", "/", 1).alias("order_key")))
         keys = self._materialize(written_orders.unionByName(new_event_orders)
@@ -412,14 +424,18 @@ class Warehouse:
         staged = (self.staged("orders").join(keys.withColumnRenamed("order_key", "object_id"),
                                              "object_id", "left_semi")
                   .select("doc._id", "doc.order_items"))
-        lines = dds.last_lines(staged)
-        events = bonus.join(
-            keys.select(F.col("order_key").alias("_k")),
-            F.get_json_object("event_value", "$.order_id") == F.col("_k"), "left_semi")
-        payments = dds.latest_bonus_payments(events)
+        lines = self._materialize(dds.last_lines(staged))
+        events = bonus.join(keys, "order_key", "left_semi")
+        payments = self._materialize(dds.latest_bonus_payments(events))
         rows, pending = dds.fact_rows(lines, orders, self.table("dm_products"), payments)
         self.touched_orders.append(keys)
-        self._merge("fct_product_sales", rows, ["order_sk", "product_sk"])
+        key = ["order_sk", "product_sk"]
+        if self.has("fct_product_sales"):
+            rows = self._materialize(changed_rows(self.table("fct_product_sales"), rows, key))
+            if not rows.isEmpty():
+                self._merge("fct_product_sales", rows, key)
+        else:
+            self._merge("fct_product_sales", rows, key)
         self._replace_pending(["order_line"], pending)
         self.cursors.save("dds.fct", {"events": event_top})
 
