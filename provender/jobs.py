@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from provender import schemas
 from provender.functions.calendar import DEFAULT_START, format_cursor_ts
 from provender.operators.cursors import batch_with_ties, max_value
-from provender.operators.quality import rule_counts
+from provender.operators.quality import QUARANTINE, rule_counts
 from provender.operators.upsert import conform
 from provender.operators.versions import latest_with_counts
 from provender.plans import checks, dds, marts, reports, staging
@@ -308,8 +308,15 @@ def parse_bonus_transactions(spark, folder):
     return parse(read_table(spark, folder, "bonus_outbox"))
 
 
-def quarantine_malformed_events(spark, folder):
-    return checks.malformed_events(read_table(spark, folder, "bonus_outbox"))
+def quarantine_malformed_events(spark: SparkSession, folder: str, mode: str = QUARANTINE) -> DataFrame:
+    """Bonus transactions that cannot be loaded, with the reason; they are set
+    aside in the warehouse's quarantine table (or stop the load in fail mode)."""
+    found = checks.malformed_events(read_table(spark, folder, "bonus_outbox"))
+    loaded_warehouse(spark, folder).set_aside(found.select(
+        F.lit("outbox").alias("source"), F.col("id").cast("string").alias("row_key"), "reason",
+        F.col("event_ts").alias("arrived_at"), F.lit(None).cast("string").alias("row")),
+        "outbox", mode)
+    return found
 
 
 def delivery_lookback_merge(spark, folder):
@@ -325,8 +332,14 @@ def validate_references(spark, folder):
     return checks.broken_references(s.order_docs, s.delivery_feed, s.courier_feed)
 
 
-def validate_required_columns(spark, folder):
-    return checks.required_column_nulls(_sources(spark, folder))
+def validate_required_columns(spark: SparkSession, folder: str, mode: str = QUARANTINE) -> DataFrame:
+    """Null counts of the required columns; offending rows are set aside with
+    a reason (or stop the load in fail mode)."""
+    s = _sources(spark, folder)
+    wh = loaded_warehouse(spark, folder)
+    for table in checks.REQUIRED_COLUMNS:
+        wh.set_aside(checks.rows_missing_required(getattr(s, table), table), table, mode)
+    return checks.required_column_nulls(s)
 
 
 def data_quality_summary(spark, folder):

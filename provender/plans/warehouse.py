@@ -138,6 +138,15 @@ class Warehouse:
         self._merge("quarantine", rows.dropDuplicates(["source", "row_key", "reason"]),
                     ["source", "row_key", "reason"])
 
+    def set_aside(self, rows: DataFrame, what: str, mode: str | None = None) -> None:
+        """Quarantine rule-breaking ``rows`` (quarantine columns); in fail mode raise."""
+        previous = self.mode
+        self.mode = mode or previous
+        try:
+            self._quarantine(rows, what)
+        finally:
+            self.mode = previous
+
     def expire_pending(self, as_of: dt.datetime, max_age: dt.timedelta | None) -> DataFrame:
         """Move pending rows that arrived before ``as_of - max_age`` to quarantine.
 
