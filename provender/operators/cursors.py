@@ -22,8 +22,9 @@ CURSOR_TABLE = "_cursors"
 class CursorStore:
     """Saved positions, one settings map per workflow key.
 
-    The table is small (one row per workflow); it is read once and kept on
-    the driver, and every save writes its next version.
+    The whole map is a few bytes, so it is kept on the driver and each save
+    writes it as the next version of a small JSON state file (written, then
+    renamed into place).
     """
 
     def __init__(self, store: TableStore, table: str = CURSOR_TABLE):
@@ -33,16 +34,16 @@ class CursorStore:
 
     def _load(self) -> dict[str, dict[str, str]]:
         if self._cache is None:
-            state = self.store.read(self.table)
-            rows = [] if state is None else state.collect()
-            self._cache = {r["workflow_key"]: dict(r["workflow_settings"]) for r in rows}
+            self._cache = self.store.read_state(self.table) or {}
         return self._cache
 
     def settings(self, workflow: str) -> dict[str, str]:
         return dict(self._load().get(workflow, {}))
 
     def all(self) -> DataFrame:
-        return self.store.read(self.table, schemas.CURSORS)
+        """The saved positions as a table (workflow_key, workflow_settings)."""
+        rows = sorted(self._load().items())
+        return self.store.spark.createDataFrame(rows, schemas.CURSORS)
 
     def timestamp(self, workflow: str, name: str, default: dt.datetime = DEFAULT_START) -> dt.datetime:
         value = self.settings(workflow).get(name)
@@ -70,9 +71,7 @@ class CursorStore:
             return
         state = dict(self._load())
         state[workflow] = merged
-        spark = self.store.spark
-        rows = [(k, v) for k, v in sorted(state.items())]
-        self.store.write(self.table, spark.createDataFrame(rows, schemas.CURSORS).coalesce(1))
+        self.store.write_state(self.table, state)
         self._cache = state
 
 

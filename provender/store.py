@@ -12,6 +12,7 @@ is read and written by the executors.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,45 @@ class TableStore:
         if self.last_partition(name, "_load_id") is None:
             return None
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+
+    # -- small driver-side state (cursor maps) ---------------------------------
+
+    def _state_versions(self, name: str) -> list[int]:
+        path = self._path_cls(f"{self.root}/{name}")
+        if not self._fs.exists(path):
+            return []
+        found = []
+        for status in self._fs.listStatus(path):
+            base = status.getPath().getName()
+            if base.startswith("v=") and base.endswith(".json") and base[2:-5].isdigit():
+                found.append(int(base[2:-5]))
+        return sorted(found)
+
+    def read_state(self, name: str):
+        """The newest saved state object of ``name`` (None before the first save)."""
+        versions = self._state_versions(name)
+        if not versions:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._path_cls(f"{self.root}/{name}/v={versions[-1]:06d}.json"))
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write_state(self, name: str, state) -> None:
+        """Save a small JSON state object as the next version of ``name``.
+
+        The file is written under a temporary name and renamed into place, so
+        readers see either the old or the new state, never a partial one.
+        """
+        versions = self._state_versions(name)
+        version = (versions[-1] if versions else 0) + 1
+        tmp = self._path_cls(f"{self.root}/{name}/.tmp-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, self._path_cls(f"{self.root}/{name}/v={version:06d}.json")):
+            raise RuntimeError(f"could not save state {name} version {version}")
