@@ -115,12 +115,21 @@ def parse_bonus_transactions(events: DataFrame) -> DataFrame:
     non-numeric fields are null.  Payloads that are not a JSON object, and
     empty or missing payment arrays, give no rows.
     """
+    return transaction_payments(parsed_transactions(events))
+
+
+def parsed_transactions(events: DataFrame) -> DataFrame:
+    """One row per valid ``bonus_transaction`` event: event_id, event_ts, payload ``p``."""
     parsed = F.try_variant_get(F.try_parse_json(F.col("event_value")), "$", _TRANSACTION_DDL)
-    tx = (events
-          .where(F.col("event_type") == "bonus_transaction")
-          .select(F.col("id").alias("event_id"), "event_ts", parsed.alias("p"))
-          .where(F.col("p").isNotNull()))
-    return (tx
+    return (events
+            .where(F.col("event_type") == "bonus_transaction")
+            .select(F.col("id").alias("event_id"), "event_ts", parsed.alias("p"))
+            .where(F.col("p").isNotNull()))
+
+
+def transaction_payments(transactions: DataFrame) -> DataFrame:
+    """One typed row per product payment of parsed transactions."""
+    return (transactions
             .select("event_id", "event_ts",
                     F.col("p.order_id").alias("order_id"),
                     F.trim(F.col("p.user_id")).try_cast("bigint").alias("user_id"),
@@ -128,7 +137,7 @@ def parse_bonus_transactions(events: DataFrame) -> DataFrame:
             .select("event_id", "event_ts", "order_id", "user_id",
                     F.col("position").cast("int").alias("position"),
                     F.col("pay.product_id").alias("product_id"),
-                    _decimal_text(F.col("pay.quantity"), "int").alias("quantity"),
+                    _whole_number(F.col("pay.quantity")).alias("quantity"),
                     _decimal_text(F.col("pay.price"), "decimal(19,5)").alias("price"),
                     _decimal_text(F.col("pay.product_cost"), "decimal(19,5)").alias("product_cost"),
                     _decimal_text(F.col("pay.bonus_payment"), "decimal(19,5)").alias("bonus_payment"),
@@ -139,6 +148,12 @@ def _decimal_text(c: Column, to: str) -> Column:
     return F.trim(c).try_cast(to)
 
 
+def _whole_number(c: Column) -> Column:
+    """An int from text such as ``2`` or ``2.0``; null if it has a fraction."""
+    value = F.trim(c).try_cast("decimal(19,5)")
+    return F.when(value == F.floor(value), value.try_cast("int"))
+
+
 def malformed_event_reason(events: DataFrame) -> Column:
     """Why a bonus transaction cannot be loaded, or null when it can."""
     parsed = F.try_parse_json(F.col("event_value"))

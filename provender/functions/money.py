@@ -11,6 +11,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums take these types before they meet a rate: narrow enough for Spark to keep
+# every digit of the product, so nothing is rounded before the final cast.
+PRECISE_TOTAL, PRECISE_TIPS, PRECISE_PAYOUT = "decimal(28,5)", "decimal(28,2)", "decimal(30,7)"
+
 # Share of the order total kept by the platform.
 PROCESSING_FEE = Decimal("0.25")
 # Share of tips passed on to the courier (5 % covers payment processing).
@@ -69,4 +73,5 @@ def tier_value(tier: Column, position: int, tiers=COURIER_TIERS) -> Column:
 
 def courier_payout(total: Column, tier: Column, tiers=COURIER_TIERS) -> Column:
     """greatest(total * share, minimum) for the tier, unrounded."""
-    return F.greatest(total * tier_value(tier, 1, tiers), tier_value(tier, 2, tiers))
+    share = total.cast(PRECISE_TOTAL) * tier_value(tier, 1, tiers)
+    return F.greatest(share, tier_value(tier, 2, tiers))

@@ -144,10 +144,14 @@ def document_batch_with_ties(spark: SparkSession, folder: str,
     return batch.select("_id", "final_status", "update_ts")
 
 
-def backlog_catchup(spark: SparkSession, folder: str, limit: int = 10000) -> DataFrame:
-    """Drain the order backlog in limited batches, saving the cursor after each."""
+def backlog_catchup(spark: SparkSession, folder: str, limit: int = 10000,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Drain the order backlog in limited batches, saving the cursor after each.
+
+    Give the ``warehouse`` of a stopped run to go on from its cursor.
+    """
     docs = read_table(spark, folder, "order_docs")
-    wh = fresh_warehouse(spark, "backlog")
+    wh = warehouse or fresh_warehouse(spark, "backlog")
     batches = []
     while True:
         cursor = wh.cursors.timestamp("stg.orders", "update_ts")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.calendar import OPEN_END, calendar_parts, ts_literal
-from provender.functions.documents import parse_bonus_transactions
+from provender.functions.documents import parsed_transactions, transaction_payments
 from provender.operators.keys import hash_key
 from provender.operators.versions import latest_per_key
 
@@ -119,7 +119,7 @@ def delivery_rows(latest: DataFrame, couriers: DataFrame) -> tuple[DataFrame, Da
                     F.col("courier_key"), hash_key("courier_key").alias("courier_id"),
                     "address", "delivery_ts", "rate", "tip_sum",
                     F.col("order_id").alias("order_key"),
-                    hash_key("delivery_ts").alias("timestamp_id")))
+                    hash_key("delivery_ts").alias("timestamp_id"), "fetched_at"))
     pending = (joined.where(F.col("_known").isNull())
                .select(F.lit("delivery").alias("source"), F.col("delivery_id").alias("row_key"),
                        F.lit("courier").alias("missing"), F.col("fetched_at").alias("arrived_at")))
@@ -209,37 +209,32 @@ def order_lines(order_docs: DataFrame) -> DataFrame:
     resolves to.
     """
     lines = order_docs.select(F.col("_id").alias("order_id"),
+                              F.reverse(F.transform("order_items", lambda x: x["id"])).alias("ids"),
                               F.posexplode("order_items").alias("position", "item"))
     lines = lines.select("order_id", F.col("position").cast("int").alias("position"),
+                         F.coalesce(F.size("ids") - F.array_position("ids", F.col("item.id")) == F.col("position"),
+                                    F.lit(False)).alias("last_line"),
                          F.col("item.id").alias("product_id"),
                          F.col("item.quantity").alias("quantity"),
                          F.col("item.price").alias("price"))
     lines = lines.withColumn("line_total",
                              (F.col("quantity") * F.col("price")).cast("decimal(19,5)"))
-    last = lines.groupBy("order_id", "product_id").agg(F.max("position").alias("_last"))
-    return (lines.join(last, ["order_id", "product_id"], "left")
-            .select("order_id", "position", "product_id", "quantity", "price", "line_total",
-                    F.coalesce(F.col("position") == F.col("_last"), F.lit(False)).alias("last_line")))
+    return lines.select("order_id", "position", "product_id", "quantity", "price", "line_total", "last_line")
 
 
 def last_lines(order_docs: DataFrame) -> DataFrame:
     """The line each (order, product) resolves to: its last position."""
-    lines = order_docs.select(F.col("_id").alias("order_key"),
-                              F.posexplode("order_items").alias("position", "item"))
-    lines = lines.select("order_key", "position", F.col("item.id").alias("product_id"),
-                         F.col("item.quantity").alias("count"), F.col("item.price").alias("price"))
-    return latest_per_key(lines.where(F.col("product_id").isNotNull()),
-                          ["order_key", "product_id"], ["position"]).drop("position")
+    return (order_lines(order_docs).where("last_line")
+            .select(F.col("order_id").alias("order_key"), "product_id", F.col("quantity").alias("count"), "price"))
 
 
 def latest_bonus_payments(events: DataFrame) -> DataFrame:
     """Per (order_id, product_id), the last payment of the order's latest
     valid bonus transaction (greatest event_ts, then greatest id)."""
-    payments = parse_bonus_transactions(events).where(F.col("order_id").isNotNull())
-    latest_event = (payments.groupBy("order_id")
-                    .agg(F.max(F.struct("event_ts", "event_id")).alias("_e"))
-                    .select("order_id", F.col("_e.event_id").alias("event_id")))
-    chosen = payments.join(latest_event, ["order_id", "event_id"], "left_semi")
+    valid = parsed_transactions(events).where("p.order_id IS NOT NULL AND p.product_payments IS NOT NULL")
+    latest = latest_per_key(valid.select(F.col("p.order_id").alias("order_id"), "event_id", "event_ts", "p"),
+                            ["order_id"], ["event_ts", "event_id"])
+    chosen = transaction_payments(latest.select("event_id", "event_ts", "p"))
     return latest_per_key(chosen.where(F.col("product_id").isNotNull()),
                           ["order_id", "product_id"], ["position"]) \
         .select("order_id", "product_id", "bonus_payment", "bonus_grant")

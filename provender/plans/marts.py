@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.money import (
-    COURIER_TIERS, PROCESSING_FEE, TIP_SHARE, amount, courier_payout, dec, exact_mean,
+    COURIER_TIERS, PRECISE_PAYOUT, PRECISE_TIPS, PRECISE_TOTAL, PROCESSING_FEE, TIP_SHARE, amount, courier_payout, dec, exact_mean,
     tier_number, tier_value,
 )
 from provender.operators.keys import hash_key
@@ -53,10 +53,10 @@ def _ledger_columns(count, total, rate_sum, rate_n, tips, order_sum) -> list:
     return [count.cast("long").alias("orders_count"),
             amount(total).alias("orders_total_sum"),
             exact_mean(rate_sum, rate_n).cast("decimal(4,2)").alias("rate_avg"),
-            amount(total * dec(PROCESSING_FEE)).alias("order_processing_fee"),
+            amount(total.cast(PRECISE_TOTAL) * dec(PROCESSING_FEE)).alias("order_processing_fee"),
             amount(order_sum).alias("courier_order_sum"),
             amount(tips).alias("courier_tips_sum"),
-            amount(order_sum + tips * dec(TIP_SHARE)).alias("courier_reward_sum")]
+            amount(order_sum.cast(PRECISE_PAYOUT) + tips.cast(PRECISE_TIPS) * dec(TIP_SHARE)).alias("courier_reward_sum")]
 
 
 LEDGER_KEY = ["courier_id", "settlement_year", "settlement_month"]

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from provender import schemas
 from provender.functions.calendar import DEFAULT_START, parse_cursor_ts, ts_literal
+from provender.functions.documents import malformed_event_reason
 from provender.operators.cursors import CursorStore, after, batch_stats, batch_with_ties, max_value
-from provender.operators.quality import FAIL, QUARANTINE, DataQualityError
+from provender.operators.quality import FAIL, QUARANTINE, DataQualityError, split_by_rules
 from provender.operators.upsert import changed_rows, upsert
 from provender.operators.versions import latest_per_key
 from provender.plans import dds, marts, staging
@@ -53,6 +54,12 @@ LOAD_ID = "_load_id"
 
 # Landed courier API rows of a stream, stamped with LOAD_ID.
 LANDINGS = "stg_landings"
+# Dates of every final order version staged, also those a newer version replaced.
+ORDER_DATES = "stg_order_dates"
+# Orders whose rows are about to change, with the groups they stood in before.
+# Each later step saves how far it has read, so a stopped run loses none.
+CHANGES = "changed_orders"
+NOT_YET = -1  # the position of a step that has never finished: all orders count as changed
 
 
 class Warehouse:
@@ -69,8 +76,6 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.cursors = CursorStore(self.store)
         self.mode = mode
-        # Order keys whose dds rows the current refresh rewrote.
-        self.touched_orders: list[DataFrame] = []
         self._kept: list[DataFrame] = []
         self.materialize_mode = materialize
 
@@ -113,6 +118,32 @@ class Warehouse:
             df.unpersist()
         self._kept = []
 
+    # -- changed orders ----------------------------------------------------
+
+    def _note_changes(self, keys: DataFrame) -> None:
+        """Log orders (``order_key``) before their rows, or those of their
+        delivery, are written; call it with the old rows still in place."""
+        if not self.has("dm_orders"):
+            return
+        couriers = self.table("dm_deliveries").select(F.col("delivery_id").alias("delivery_key"),
+                                                      F.col("courier_key").alias("old_courier"))
+        old = (self.table("dm_orders").join(keys, "order_key", "left_semi").join(couriers, "delivery_key", "left")
+               .select("order_key", "old_courier", F.col("restaurant_key").alias("old_restaurant"),
+                       F.col("order_ts").alias("old_ts")))
+        self.store.append(CHANGES, keys.distinct().join(old, "order_key", "left"), LOAD_ID,
+                          self._last_change() + 1)
+
+    def _last_change(self) -> int:
+        return self.store.last_partition(CHANGES, LOAD_ID) or 0
+
+    def changed_orders(self, workflow: str) -> DataFrame:
+        """Logged orders the workflow has not yet applied."""
+        log = self.store.read_appended(CHANGES)
+        if log is None:
+            return self.spark.createDataFrame(
+                [], "order_key string, old_courier string, old_restaurant string, old_ts timestamp_ntz")
+        return after(log, LOAD_ID, self.cursors.integer(workflow, CHANGES, NOT_YET)).drop(LOAD_ID)
+
     # -- pending and quarantine -------------------------------------------
 
     def _replace_pending(self, sources: list[str], rows: DataFrame) -> None:
@@ -122,7 +153,7 @@ class Warehouse:
         if rows.isEmpty() and old.isEmpty():
             return
         kept = current.where(~F.col("source").isin(*sources))
-        self.store.write("pending", kept.unionByName(rows).coalesce(1))
+        self.store.write("pending", kept.unionByName(rows))
 
     def pending_keys(self, source: str) -> DataFrame:
         pending = self.table("pending")
@@ -163,7 +194,7 @@ class Warehouse:
             "source", "row_key", F.concat(F.lit("expired_"), F.col("missing")).alias("reason"),
             "arrived_at", F.lit(None).cast("string").alias("row")),
             ["source", "row_key", "reason"])
-        self.store.write("pending", pending.where(~(F.col("arrived_at") < limit)).coalesce(1))
+        self.store.write("pending", pending.where(~(F.col("arrived_at") < limit)))
         return expired
 
     # -- staging -----------------------------------------------------------
@@ -174,16 +205,22 @@ class Warehouse:
         """Upsert one staged batch, then save its cursor; returns rows loaded."""
         name = STAGED_TABLES[kind]
         stored = self.store.read(name)
+        top = None
         if stored is not None:
+            # The next cursor comes from all rows read, also those that change nothing.
+            batch = self._materialize(batch)
+            n, top = batch_stats(batch, cursor_column or key[0])
+            if n == 0:
+                return 0
             # Re-read rows identical to the stored ones change nothing, so
             # they are neither rewritten nor handed to later layers again.
             batch = changed_rows(stored.drop(LOAD_ID), batch, key)
         load_id = (self.store.version(name) or 0) + 1
         batch = self._materialize(batch.withColumn(LOAD_ID, F.lit(load_id).cast("long")))
-        n, top = batch_stats(batch, cursor_column or key[0])
-        if n == 0:
-            return 0
-        self._merge(name, batch, key, version=version)
+        n, written_top = batch_stats(batch, cursor_column or key[0])
+        top = written_top if top is None else top
+        if n:
+            self._merge(name, batch, key, version=version)
         if workflow is not None:
             self.cursors.save(workflow, {cursor_name or cursor_column: top})
         return n
@@ -222,6 +259,11 @@ class Warehouse:
                 return 0
         else:
             rows = after(docs, "update_ts", cursor)
+        if kind == "orders":
+            dates = rows.select("final_status", "date").where(F.col("final_status").isin(*dds.FINAL_STATUSES))
+            if not dates.isEmpty():
+                self.store.append(ORDER_DATES, dates.distinct(), LOAD_ID,
+                                  (self.store.last_partition(ORDER_DATES, LOAD_ID) or 0) + 1)
         return self._stage(kind, staging.stage_documents(rows), ["object_id"], "update_ts",
                            workflow, version="update_ts")
 
@@ -287,7 +329,7 @@ class Warehouse:
         version, or the partition of an append-only table), so this needs
         only the folder listing, not a Spark job.
         """
-        if table == LANDINGS:
+        if table in (LANDINGS, ORDER_DATES):
             version = self.store.last_partition(table, LOAD_ID)
         else:
             version = self.store.version(table)
@@ -307,16 +349,14 @@ class Warehouse:
     def load_timestamps(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
         """Two inputs, two cursors: a source with no new rows keeps its cursor."""
         cursor = self.cursors.integer("dds.timestamps", "orders", 0)
-        orders = self.staged("orders")
+        orders = self.store.read_appended(ORDER_DATES)
         if orders is None:
-            orders = self.spark.createDataFrame(
-                [], f"doc struct<final_status:string, date:timestamp_ntz>, {LOAD_ID} long")
+            orders = self.spark.createDataFrame([], f"final_status string, date timestamp_ntz, {LOAD_ID} long")
         land_cursor = self._landing_cursor("dds.timestamps", "deliveries", landing_column)
-        if (self.has("dm_timestamps") and not self._has_new(STAGED_TABLES["orders"], cursor)
+        if (self.has("dm_timestamps") and not self._has_new(ORDER_DATES, cursor)
                 and landing_column == LOAD_ID and not self._has_new(LANDINGS, land_cursor)):
             return
         orders = self._materialize(after(orders, LOAD_ID, cursor)
-                                   .select("doc.final_status", "doc.date", LOAD_ID)
                                    .select(F.struct("final_status", "date").alias("doc"), LOAD_ID))
         new_landings = self._materialize(after(landings, landing_column, land_cursor)
                                          .select("delivery_ts", landing_column))
@@ -357,9 +397,10 @@ class Warehouse:
         rows, pending, rejected = dds.delivery_rows(latest, self.table("dm_couriers"))
         self._quarantine(rejected, "deliveries")
         rows = self._materialize(rows)
-        self._merge("dm_deliveries", rows, ["delivery_id"])
-        self._replace_pending(["delivery"], pending)
         touched = rows.select("order_key").distinct()
+        self._note_changes(touched)
+        self._merge("dm_deliveries", rows, ["delivery_id"], version="fetched_at")
+        self._replace_pending(["delivery"], pending)
         deliveries = self.table("dm_deliveries").join(touched, "order_key", "left_semi")
         if not self.has("order_delivery_bridge") or not rows.isEmpty():
             self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
@@ -377,57 +418,61 @@ class Warehouse:
         self._merge("dm_products", dds.product_rows(versions), ["product_id"], version="active_from")
         self.cursors.save("dds.products", {"update_ts": top})
 
-    def load_orders(self) -> DataFrame:
-        """Resolve changed and pending orders; returns the keys written this run."""
+    def load_orders(self) -> None:
+        """Resolve changed and pending orders, and those whose delivery changed."""
         staged = self.staged("orders")
+        if staged is None:
+            return
         cursor = self.cursors.integer("dds.orders", LOAD_ID, 0)
         changed = after(staged, LOAD_ID, cursor)
-        retry_keys = self.pending_keys("order").withColumnRenamed("row_key", "object_id")
         bridge = self.table("order_delivery_bridge")
-        bridge_keys = bridge.select(F.col("order_id").alias("object_id"))
-        if self.has("dm_orders"):
-            # Orders whose chosen delivery changed since they were written.
-            stored = self.table("dm_orders").select(F.col("order_key").alias("object_id"),
-                                                    F.col("delivery_key"))
-            moved = (bridge.select(F.col("order_id").alias("object_id"), "delivery_id")
-                     .join(stored, "object_id")
-                     .where(F.col("delivery_id") != F.col("delivery_key")).select("object_id"))
-        else:
-            moved = bridge_keys.limit(0)
-        keys = retry_keys.unionByName(moved).distinct()
+        keys = (self.pending_keys("order").withColumnRenamed("row_key", "object_id")
+                .unionByName(self.changed_orders("dds.orders").select(F.col("order_key").alias("object_id")))
+                .distinct())
         batch = self._materialize(changed.unionByName(staged.join(keys, "object_id", "left_semi"))
                                   .dropDuplicates(["object_id"]))
         top = max_value(changed, LOAD_ID)
         if batch.isEmpty() and self.has("dm_orders"):
-            return batch.select(F.col("object_id").alias("order_key"))
+            self.cursors.save("dds.orders", {CHANGES: self._last_change()})
+            return
         rows, pending = dds.order_rows(batch, self.table("dm_restaurants"), self.table("dm_users"),
                                        self.table("dm_timestamps"), bridge)
         rows = self._materialize(rows)
         if self.has("dm_orders"):
             rows = self._materialize(changed_rows(self.table("dm_orders"), rows, ["order_key"]))
-        self.touched_orders.append(rows.select("order_key"))
         if not rows.isEmpty() or not self.has("dm_orders"):
+            self._note_changes(rows.select("order_key"))
             self._merge("dm_orders", rows, ["order_key"])
         self._replace_pending(["order"], pending)
-        if top is not None:
-            self.cursors.save("dds.orders", {LOAD_ID: top})
-        return rows.select("order_key")
+        self.cursors.save("dds.orders", {LOAD_ID: top, CHANGES: self._last_change()})
 
-    def load_fact(self, written_orders: DataFrame) -> None:
+    def load_fact(self) -> None:
         """Fact lines of orders that changed, got a new bonus event, or wait
         in pending; each joined to the full other side."""
         outbox = self.staged("outbox")
+        if outbox is None or not self.has("dm_orders"):
+            return
+        if self.cursors.integer("dds.fct", CHANGES, NOT_YET) == NOT_YET:
+            written_orders = self.table("dm_orders").select("order_key")
+        else:
+            written_orders = self.changed_orders("dds.fct").select("order_key")
         event_cursor = self.cursors.integer("dds.fct", "events", 0)
         bonus = (outbox.where(F.col("event_type") == "bonus_transaction")
                  .where(F.col("event_ts") > ts_literal(DEFAULT_START)))
         new_events = self._materialize(after(bonus, LOAD_ID, event_cursor))
         event_top = max_value(new_events, LOAD_ID)
+        if event_top is not None:
+            reason = malformed_event_reason(new_events)
+            self._quarantine(new_events.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+                F.lit("outbox").alias("source"), F.col("id").cast("string").alias("row_key"), "reason",
+                F.col("event_ts").alias("arrived_at"), F.col("event_value").alias("row")), "outbox")
         new_event_orders = new_events.select("order_key").where(F.col("order_key").isNotNull())
         pending_orders = (self.pending_keys("order_line")
                           .select(F.substring_index("row_key", "/", 1).alias("order_key")))
         keys = self._materialize(written_orders.unionByName(new_event_orders)
                                  .unionByName(pending_orders).distinct())
         if keys.isEmpty() and self.has("fct_product_sales"):
+            self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change()})
             return
         orders = self.table("dm_orders").join(keys, "order_key", "left_semi")
         staged = (self.staged("orders").join(keys.withColumnRenamed("order_key", "object_id"),
@@ -437,16 +482,16 @@ class Warehouse:
         events = bonus.join(keys, "order_key", "left_semi")
         payments = self._materialize(dds.latest_bonus_payments(events))
         rows, pending = dds.fact_rows(lines, orders, self.table("dm_products"), payments)
-        self.touched_orders.append(keys)
         key = ["order_sk", "product_sk"]
         if self.has("fct_product_sales"):
             rows = self._materialize(changed_rows(self.table("fct_product_sales"), rows, key))
             if not rows.isEmpty():
+                self._note_changes(rows.select("order_key"))
                 self._merge("fct_product_sales", rows, key)
         else:
             self._merge("fct_product_sales", rows, key)
         self._replace_pending(["order_line"], pending)
-        self.cursors.save("dds.fct", {"events": event_top})
+        self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change()})
 
     def refresh_dds(self, sources: Sources, landings: DataFrame | None = None,
                     landing_column: str = "fetched_at") -> DataFrame:
@@ -459,7 +504,6 @@ class Warehouse:
             if not self.has(name):
                 self.store.write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
         landings = sources.delivery_feed if landings is None else landings
-        self.touched_orders = []
         self.load_users()
         self.load_restaurants()
         self.load_timestamps(landings, landing_column)
@@ -471,8 +515,8 @@ class Warehouse:
         for name in ("dm_users", "dm_restaurants", "dm_products"):
             if not self.has(name):
                 self.store.write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
-        written = self.load_orders()
-        self.load_fact(written)
+        self.load_orders()
+        self.load_fact()
         return self.row_counts(DDS_TABLES)
 
     def row_counts(self, names) -> DataFrame:
@@ -492,8 +536,8 @@ class Warehouse:
     def refresh_marts(self, as_of: dt.datetime, overwrite: bool = False) -> DataFrame:
         """Recompute both marts from the full dds history and upsert them
         (or replace them with ``overwrite``); the run time becomes the cursor."""
-        ledger = self._materialize(marts.courier_ledger(self.ledger_input()))
-        self._validate_ledger(ledger)
+        position = self._last_change()
+        ledger = self._valid_ledger(marts.courier_ledger(self.ledger_input()))
         settlement = marts.restaurant_settlement(self.table("fct_product_sales"),
                                                  self.table("dm_orders"),
                                                  self.table("dm_restaurants"))
@@ -503,18 +547,74 @@ class Warehouse:
         else:
             self._merge("dm_courier_ledger", ledger, marts.LEDGER_KEY)
             self._merge("dm_settlement_report", settlement, marts.SETTLEMENT_KEY)
-        self.cursors.save("cdm.dm_courier_ledger", {"as_of": as_of})
-        self.cursors.save("cdm.dm_settlement_report", {"as_of": as_of})
+        self.cursors.save("cdm.dm_courier_ledger", {"as_of": as_of, CHANGES: position})
+        self.cursors.save("cdm.dm_settlement_report", {"as_of": as_of, CHANGES: position})
         counts = self.row_counts(["dm_courier_ledger", "dm_settlement_report"])
         return counts.select(F.col("table_name").alias("mart"),
                              F.col("row_count").alias("rows_written"),
                              F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).alias("cursor_value"))
 
-    def _validate_ledger(self, ledger: DataFrame) -> None:
-        from provender.operators.quality import rule_counts
-        bad = rule_counts(ledger, marts.ledger_rules()).where(F.col("violations") > 0).collect()
-        if bad and self.mode == FAIL:
-            raise DataQualityError(f"ledger: {[(r.rule, r.violations) for r in bad]}")
+    def refresh_ledger_groups(self) -> None:
+        """Recompute the courier-months that changed orders belong to now or
+        belonged to before, and replace their ledger rows."""
+        workflow, position, inputs = "cdm.dm_courier_ledger", self._last_change(), self.ledger_input()
+        if self.cursors.integer(workflow, CHANGES, NOT_YET) == NOT_YET:
+            self.store.write("dm_courier_ledger", self._valid_ledger(marts.courier_ledger(inputs)))
+        else:
+            changed = self._materialize(self.changed_orders(workflow))
+            if changed.isEmpty():
+                return
+            touched = self.table("dm_orders").join(changed, "order_key", "left_semi").select(
+                F.col("id").alias("order_sk"))
+            groups = self._materialize(
+                inputs.join(touched, "order_sk", "left_semi").select(*marts.LEDGER_KEY)
+                .unionByName(changed.where("old_courier IS NOT NULL").select(
+                    F.col("old_courier").alias("courier_id"),
+                    F.year("old_ts").cast("smallint").alias("settlement_year"),
+                    F.month("old_ts").cast("smallint").alias("settlement_month"))).distinct())
+            rows = marts.courier_ledger(inputs.join(groups, marts.LEDGER_KEY, "left_semi"))
+            self._replace_groups("dm_courier_ledger", self._valid_ledger(rows), groups, marts.LEDGER_KEY)
+        self.cursors.save(workflow, {CHANGES: position})
+
+    def refresh_settlement_groups(self) -> None:
+        """Recompute the restaurant-days that changed orders belong to now or
+        belonged to before, and replace their settlement rows."""
+        workflow, position = "cdm.dm_settlement_report", self._last_change()
+        fact, restaurants = self.table("fct_product_sales"), self.table("dm_restaurants")
+        orders = self.table("dm_orders").withColumn("settlement_date", F.to_date("order_ts"))
+        if self.cursors.integer(workflow, CHANGES, NOT_YET) == NOT_YET:
+            self.store.write("dm_settlement_report",
+                             marts.restaurant_settlement(fact, orders.drop("settlement_date"), restaurants))
+        else:
+            changed = self._materialize(self.changed_orders(workflow))
+            if changed.isEmpty():
+                return
+            now = orders.join(changed, "order_key", "left_semi").select(
+                F.col("restaurant_key").alias("restaurant_id"), "settlement_date")
+            groups = self._materialize(now.unionByName(changed.where("old_restaurant IS NOT NULL").select(
+                F.col("old_restaurant").alias("restaurant_id"),
+                F.to_date("old_ts").alias("settlement_date"))).distinct())
+            affected = orders.join(groups.withColumnRenamed("restaurant_id", "restaurant_key"),
+                                   ["restaurant_key", "settlement_date"], "left_semi").drop("settlement_date")
+            self._replace_groups("dm_settlement_report",
+                                 marts.restaurant_settlement(fact, affected, restaurants),
+                                 groups, marts.SETTLEMENT_KEY)
+        self.cursors.save(workflow, {CHANGES: position})
+
+    def _replace_groups(self, name: str, rows: DataFrame, groups: DataFrame, key: list[str]) -> None:
+        """Write ``rows`` for all of ``groups``; a group without rows loses its old one."""
+        kept = self.table(name).join(groups, key, "left_anti")
+        self.store.write(name, kept.select(*rows.columns).unionByName(rows))
+
+    def _valid_ledger(self, ledger: DataFrame) -> DataFrame:
+        """Ledger rows that keep every rule; the others go to quarantine, or
+        stop the load in fail mode."""
+        valid, rejected = split_by_rules(self._materialize(ledger), marts.ledger_rules())
+        self._quarantine(rejected.select(
+            F.lit("courier_ledger").alias("source"), F.concat_ws("/", *marts.LEDGER_KEY).alias("row_key"), "reason",
+            F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
+            F.to_json(F.struct(*ledger.columns)).alias("row")), "courier ledger")
+        return valid
 
     # -- user-defined loads -----------------------------------------------------
 

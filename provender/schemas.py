@@ -85,7 +85,8 @@ DM_DELIVERIES = _struct(("id", LongType()), ("delivery_id", StringType()),
                         ("courier_key", StringType()), ("courier_id", LongType()),
                         ("address", StringType()), ("delivery_ts", TimestampNTZType()),
                         ("rate", IntegerType()), ("tip_sum", AMOUNT),
-                        ("order_key", StringType()), ("timestamp_id", LongType()))
+                        ("order_key", StringType()), ("timestamp_id", LongType()),
+                        ("fetched_at", TimestampNTZType()))
 DM_PRODUCTS = _struct(("id", LongType()), ("product_id", StringType()),
                       ("product_name", StringType()), ("product_price", MONEY),
                       ("active_from", TimestampNTZType()), ("active_to", TimestampNTZType()),

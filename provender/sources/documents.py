@@ -3,16 +3,25 @@
 Exports are read with a declared schema (never inferred) so that a field's
 type is fixed across files.  Extended-JSON wrappers that document stores use
 for object ids and dates (``{"$oid": ...}``, ``{"$date": ...}``) are
-unwrapped for top-level fields: ids become text, dates timestamps.
+unwrapped at any depth: ids become text, dates timestamps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 
+def _unwrapped(text: Column) -> Column:
+    """JSON text with wrapped ids and dates as plain strings.
+
+    Quotes within a JSON string are escaped, so only real objects match.
+    """
+    ids = F.regexp_replace(text, r'\{\s*"\$oid"\s*:\s*("[^"]*")\s*\}', "$1")
+    return F.regexp_replace(ids, r'\{\s*"\$date"\s*:\s*"([0-9-]+)[T ]([0-9:.]+)Z?"\s*\}', '"$1 $2"')
+
+
 def read_document_export(spark: SparkSession, path: str, schema: StructType,
                          malformed: str = "FAILFAST") -> DataFrame:
     """Documents of ``schema`` from JSON lines at ``path``.
@@ -20,18 +29,16 @@ def read_document_export(spark: SparkSession, path: str, schema: StructType,
     ``malformed`` is the JSON reader mode: FAILFAST (default) stops on a bad
     line, PERMISSIVE keeps it with null fields.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path).select(_unwrapped(F.col("value")).alias("value"))
     parsed = lines.select(F.parse_json("value").alias("v")) if malformed == "FAILFAST" else \
         lines.select(F.try_parse_json("value").alias("v"))
     cols = []
     for field in schema.fields:
         path_ = f"$.{field.name}" if field.name.isidentifier() else f"$['{field.name}']"
         if isinstance(field.dataType, StringType):
-            col = F.coalesce(F.try_variant_get("v", f"{path_}['$oid']", "string"),
-                             F.try_variant_get("v", path_, "string"))
+            col = F.try_variant_get("v", path_, "string")
         elif isinstance(field.dataType, (TimestampNTZType, TimestampType)):
-            text = F.coalesce(F.try_variant_get("v", f"{path_}['$date']", "string"),
-                              F.try_variant_get("v", path_, "string"))
+            text = F.try_variant_get("v", path_, "string")
             col = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "").try_cast(field.dataType)
         else:
             col = F.try_variant_get("v", path_, field.dataType.simpleString())

@@ -2,9 +2,9 @@
 
 Each stream hands its micro-batches to ``foreachBatch``, which runs the same
 batch operators as the scheduled loads (keyed upserts, cursors, pending
-rows).  The checkpoint records which input offsets were taken; the
-warehouse records the last batch id it committed, so a micro-batch replayed
-after a failure is recognised and skipped.  Nothing is held in streaming
+rows).  The checkpoint records which input offsets were taken; a micro-batch
+replayed after a failure, or by a new checkpoint, changes nothing that it has
+written before, and completes what it hadn't.  Nothing is held in streaming
 state: the warehouse tables are the state.
 """
 
@@ -18,25 +18,10 @@ from provender import schemas
 from provender.functions.calendar import literal
 from provender.functions.documents import json_object_is_valid
 from provender.operators.upsert import upsert
-from provender.plans import marts
 from provender.plans.warehouse import LANDINGS, LOAD_ID, Warehouse
 from provender.sources.tables import Sources
 
 
-class BatchLedger:
-    """Committed micro-batch ids of one stream, kept with the warehouse cursors."""
-
-    def __init__(self, wh: Warehouse, stream: str):
-        self.wh = wh
-        self.workflow = f"stream.{stream}"
-
-    def done(self, batch_id: int) -> bool:
-        return batch_id <= self.wh.cursors.integer(self.workflow, "batch_id", -1)
-
-    def commit(self, batch_id: int) -> None:
-        self.wh.cursors.save(self.workflow, {"batch_id": batch_id})
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
            processing_time: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -47,17 +32,12 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-def _guarded(wh: Warehouse, name: str, body):
-    ledger = BatchLedger(wh, name)
-
+def _releasing(wh: Warehouse, body):
     def handler(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
         try:
             body(batch)
         finally:
             wh.release()
-        ledger.commit(batch_id)
     return handler
 
 
@@ -66,7 +46,7 @@ def stage_order_documents(orders: DataFrame, wh: Warehouse, checkpoint: str, **t
     wins, an older version never replaces a stored newer one."""
     def body(batch):
         wh.stage_documents("orders", batch, use_cursor=False)
-    return _start(orders, _guarded(wh, "orders", body), checkpoint, **trigger)
+    return _start(orders, _releasing(wh, body), checkpoint, **trigger)
 
 
 def stage_outbox_events(outbox: DataFrame, wh: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
@@ -84,7 +64,7 @@ def stage_outbox_events(outbox: DataFrame, wh: Warehouse, checkpoint: str, **tri
             F.lit("malformed_json").alias("reason"), F.col("event_ts").alias("arrived_at"),
             F.col("event_value").alias("row"))
         wh._quarantine(bad, "outbox")
-    return _start(outbox, _guarded(wh, "outbox", body), checkpoint, **trigger)
+    return _start(outbox, _releasing(wh, body), checkpoint, **trigger)
 
 
 def merge_delivery_landings(feed: DataFrame, wh: Warehouse, checkpoint: str,
@@ -121,7 +101,7 @@ def merge_delivery_landings(feed: DataFrame, wh: Warehouse, checkpoint: str,
                      .drop("_prior", "new_landings"))
             merged = upsert(stored, fresh, ["delivery_id"])
         wh.store.write(table, merged)
-    return _start(feed, _guarded(wh, "delivery_landings", body), checkpoint, **trigger)
+    return _start(feed, _releasing(wh, body), checkpoint, **trigger)
 
 
 def maintain_user_dimension(users: DataFrame, wh: Warehouse, checkpoint: str,
@@ -129,9 +109,9 @@ def maintain_user_dimension(users: DataFrame, wh: Warehouse, checkpoint: str,
     """Stage user versions and upsert dm_users; ids are hashes of the user
     key, so they never change across batches or restarts."""
     def body(batch):
-        if wh.stage_documents("users", batch, use_cursor=False):
-            wh.load_users()
-    return _start(users, _guarded(wh, "users", body), checkpoint, **trigger)
+        wh.stage_documents("users", batch, use_cursor=False)
+        wh.load_users()
+    return _start(users, _releasing(wh, body), checkpoint, **trigger)
 
 
 STREAM_SCHEMAS = {"orders": schemas.ORDER_DOC, "outbox": schemas.BONUS_OUTBOX,
@@ -191,8 +171,8 @@ def prepare_static(wh: Warehouse, static: Sources) -> None:
     wh.stage_couriers(static.courier_feed)
 
 
-def _refresh(wh: Warehouse, static: Sources, streamed_deliveries: bool) -> DataFrame | None:
-    """Incremental dds refresh; returns the order keys it touched."""
+def _refresh(wh: Warehouse, static: Sources, streamed_deliveries: bool) -> None:
+    """Incremental dds refresh."""
     if streamed_deliveries:
         landings = wh.store.read_appended(LANDINGS)
         if landings is None:
@@ -202,13 +182,6 @@ def _refresh(wh: Warehouse, static: Sources, streamed_deliveries: bool) -> DataF
         wh.refresh_dds(static, landings, LOAD_ID)
     else:
         wh.refresh_dds(static)
-    touched = wh.touched_orders
-    if not touched:
-        return None
-    out = touched[0]
-    for t in touched[1:]:
-        out = out.unionByName(t)
-    return out.distinct()
 
 
 def keep_fact_current(orders: DataFrame, outbox: DataFrame, wh: Warehouse, static: Sources,
@@ -221,29 +194,7 @@ def keep_fact_current(orders: DataFrame, outbox: DataFrame, wh: Warehouse, stati
         _ingest(wh, batch, {"orders", "outbox"})
         _refresh(wh, static, streamed_deliveries=False)
     stream = _union_streams({"orders": orders, "outbox": outbox})
-    return _start(stream, _guarded(wh, "fact", body), checkpoint, **trigger)
-
-
-def refresh_ledger_groups(wh: Warehouse, touched: DataFrame) -> None:
-    """Recompute the ledger rows of the courier-months the touched orders
-    belong to, from all data so far, and upsert them."""
-    inputs = wh.ledger_input()
-    keys = (inputs.join(wh.table("dm_orders").select(F.col("id").alias("order_sk"), "order_key")
-                        .join(touched, "order_key", "left_semi"), "order_sk", "left_semi")
-            .select(*marts.LEDGER_KEY).distinct())
-    rows = marts.courier_ledger(inputs.join(keys, marts.LEDGER_KEY, "left_semi"))
-    wh._merge("dm_courier_ledger", rows, marts.LEDGER_KEY)
-
-
-def refresh_settlement_groups(wh: Warehouse, touched: DataFrame) -> None:
-    """Recompute the settlement rows of the restaurant-days of the touched orders."""
-    orders = wh.table("dm_orders").withColumn("_day", F.to_date("order_ts"))
-    keys = (orders.join(touched, "order_key", "left_semi")
-            .select("restaurant_key", "_day").distinct())
-    affected = orders.join(keys, ["restaurant_key", "_day"], "left_semi").drop("_day")
-    rows = marts.restaurant_settlement(wh.table("fct_product_sales"), affected,
-                                       wh.table("dm_restaurants"))
-    wh._merge("dm_settlement_report", rows, marts.SETTLEMENT_KEY)
+    return _start(stream, _releasing(wh, body), checkpoint, **trigger)
 
 
 def refresh_courier_ledger(orders: DataFrame, outbox: DataFrame, deliveries: DataFrame,
@@ -255,11 +206,10 @@ def refresh_courier_ledger(orders: DataFrame, outbox: DataFrame, deliveries: Dat
 
     def body(batch):
         _ingest(wh, batch, {"orders", "outbox", "deliveries"})
-        touched = _refresh(wh, static, streamed_deliveries=True)
-        if touched is not None:
-            refresh_ledger_groups(wh, wh._materialize(touched))
+        _refresh(wh, static, streamed_deliveries=True)
+        wh.refresh_ledger_groups()
     stream = _union_streams({"orders": orders, "outbox": outbox, "deliveries": deliveries})
-    return _start(stream, _guarded(wh, "ledger", body), checkpoint, **trigger)
+    return _start(stream, _releasing(wh, body), checkpoint, **trigger)
 
 
 def refresh_restaurant_settlement(orders: DataFrame, outbox: DataFrame, wh: Warehouse,
@@ -270,8 +220,7 @@ def refresh_restaurant_settlement(orders: DataFrame, outbox: DataFrame, wh: Ware
 
     def body(batch):
         _ingest(wh, batch, {"orders", "outbox"})
-        touched = _refresh(wh, static, streamed_deliveries=False)
-        if touched is not None:
-            refresh_settlement_groups(wh, wh._materialize(touched))
+        _refresh(wh, static, streamed_deliveries=False)
+        wh.refresh_settlement_groups()
     stream = _union_streams({"orders": orders, "outbox": outbox})
-    return _start(stream, _guarded(wh, "settlement", body), checkpoint, **trigger)
+    return _start(stream, _releasing(wh, body), checkpoint, **trigger)
