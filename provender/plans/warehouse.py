@@ -536,7 +536,8 @@ class Warehouse:
     def refresh_marts(self, as_of: dt.datetime, overwrite: bool = False) -> DataFrame:
         """Recompute both marts from the full dds history and upsert them
         (or replace them with ``overwrite``); the run time becomes the cursor."""
-        position = self._last_change()
+        # Changes are logged from the first fact on; until then the marts have no position.
+        position = self._last_change() if self.has("fct_product_sales") else None
         ledger = self._valid_ledger(marts.courier_ledger(self.ledger_input()))
         settlement = marts.restaurant_settlement(self.table("fct_product_sales"),
                                                  self.table("dm_orders"),
@@ -557,6 +558,8 @@ class Warehouse:
     def refresh_ledger_groups(self) -> None:
         """Recompute the courier-months that changed orders belong to now or
         belonged to before, and replace their ledger rows."""
+        if not self.has("fct_product_sales"):
+            return
         workflow, position, inputs = "cdm.dm_courier_ledger", self._last_change(), self.ledger_input()
         if self.cursors.integer(workflow, CHANGES, NOT_YET) == NOT_YET:
             self.store.write("dm_courier_ledger", self._valid_ledger(marts.courier_ledger(inputs)))
@@ -579,6 +582,8 @@ class Warehouse:
     def refresh_settlement_groups(self) -> None:
         """Recompute the restaurant-days that changed orders belong to now or
         belonged to before, and replace their settlement rows."""
+        if not self.has("fct_product_sales"):
+            return
         workflow, position = "cdm.dm_settlement_report", self._last_change()
         fact, restaurants = self.table("fct_product_sales"), self.table("dm_restaurants")
         orders = self.table("dm_orders").withColumn("settlement_date", F.to_date("order_ts"))
