@@ -18,8 +18,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: White space after a space, or at the end: only there can a word cross a space.
 LOOSE_SPACE = regex.compile(r" \s| \Z")
 SHORT_WORD = 64
-CACHED_WORDS = 300_000
-GROUP_CHARS = 4_000_000
+CACHED_WORDS = 200_000
+GROUP_CHARS = 2_000_000
 NEVER = 1 << 40  # the rank of a pair that doesn't merge
 
 
@@ -246,3 +246,25 @@ def decode_tokens(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids"
 def ids_digest(ids: bytes) -> str:
     """SHA-256 of the decimal ids joined by commas."""
     return hashlib.sha256(",".join(map(str, np.frombuffer(ids, dtype="<u4").tolist())).encode()).hexdigest()
+
+
+def digest_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """``docs`` with n_tokens, ids_sha256 and decoded_sha256, to compare or verify an encoding.
+
+    Each text is encoded, and its ids decoded, in one Python pass, so ids never
+    leave the task.  ``decoded_sha256`` covers the decoded text in UTF-8.  A
+    null text counts as empty.  Columns with these names are replaced.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(definition.value)
+        for batch in texts:
+            rows = [(len(ids) // 4, ids_digest(ids), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                    for ids in bpe.encode_batch(batch)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    new = ("n_tokens", "ids_sha256", "decoded_sha256")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in new]
+    return docs.select(*kept, digest(text).alias("_digest")).select(*kept, *[f"_digest.{c}" for c in new])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -100,15 +99,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text they decode to."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    tokens = bpe.encode_texts(docs, vocabulary_path()).select("doc_id", "token_ids")
-    decoded = bpe.decode_tokens(tokens, vocabulary_path())
-
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return ids.map(bpe.ids_digest)
-
-    return decoded.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-                          digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.digest_tokens(docs, vocabulary_path())
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,6 +223,11 @@ def test_bpe_equals_the_tokenizers_library(docs, vocabulary):
         assert own.decode(ids) == known.decode(expected, skip_special_tokens=False)
     rows = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
     assert all(r.decoded == (r.text or "") for r in rows) and len(rows) == docs.count()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in bpe.digest_tokens(docs, vocabulary).collect():
+        ids = known.encode(r.text or "", add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(ids), sha(",".join(map(str, ids))), sha(r.text or ""))
 
 
 def test_grades_of_held_out_texts(spark):
