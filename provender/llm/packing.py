@@ -165,9 +165,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int | No
             pieces = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
             yield pieces.assign(id=batch["id"].to_numpy()[pieces["id"].to_numpy(dtype="int64")])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInPandas(
-        cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    # Keys travel as text, since pandas turns whole numbers with nulls into doubles.
+    return (docs.select(F.col("id").cast("string"), "text")
+            .mapInPandas(cut, "id string, piece int, start long, length long, ids_crc32 long")
+            .withColumn("id", F.col("id").cast(docs.schema["id"].dataType)))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int | None = 2,

@@ -268,6 +268,9 @@ def test_packing(docs, vocabulary):
                                for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(all_ids)]))}
     assert len(places) <= 1.03 * sum(r.length for r in rows) / 64 + 2
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
+    large = docs.withColumn("doc_id", F.col("doc_id") + (1 << 60)).where("text IS NULL OR doc_id IS NULL")
+    found = packing.pack_documents(large, vocabulary, capacity=64).select("doc_id").distinct().collect()
+    assert set(found) == set(large.select("doc_id").distinct().collect())
 
 
 def test_packing_plan_places_every_piece():
