@@ -18,7 +18,7 @@ def normal_text(text: Column) -> Column:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                bucket_entries: int = BUCKET_ENTRIES, hash_text=F.xxhash64) -> DataFrame:
+                bucket_entries: int = BUCKET_ENTRIES, hash_text=F.xxhash64, row: str | None = None) -> DataFrame:
     """One entry for each different text, on files in the cluster's shared folder.
 
     Rows meet by hash, and those with equal hashes are told apart by their
@@ -28,11 +28,12 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text",
     bucket has one owner task, which chains the different texts of one hash
     (``chain`` counts from 0).
 
-    Columns: bucket, hash, chain, text_sha256, keep_id (largest key), keep_row
-    (the row it stands in) and group_size.
+    ``row`` names a column that numbers the rows; without it they are numbered
+    as they are read.  Columns: bucket, hash, chain, text_sha256, keep_id (largest
+    key), keep_row (the row it stands in) and group_size.
     """
     rows = docs.select(F.col(key).alias("id"), normal_text(F.col(text)).alias("body"),
-                       F.monotonically_increasing_id().alias("row"))
+                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
     entries = written(
         rows.groupBy(hash_text("body").alias("hash"), "body")
         .agg(F.max("id").alias("keep_id"),
@@ -60,13 +61,14 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Of equal texts the row with the largest key stays; of repeated rows with
     that key, one.  Rows without a key go first, yet one stays if the whole
     group has none.  Columns of ``docs`` with these names are replaced.  The
-    rows are numbered as they are read, so ``docs`` should come from files.
+    rows are numbered once, on files, so that a second reading with more or
+    fewer executors finds the same numbers.
     """
-    index = build_index(docs, key, text, hash_text=hash_text)
     new = ("keep_id", "group_size", "kept", "text_sha256", "_hash", "_row", "_body")
     old = [F.col(f"`{c}`") for c in docs.columns if c not in new]
-    rows = (docs.select(*old, normal_text(F.col(text)).alias("_body"),
-                        F.monotonically_increasing_id().alias("_row"))
+    docs = written(docs.select(*old, F.monotonically_increasing_id().alias("_row")), "numbered")
+    index = build_index(docs, key, text, hash_text=hash_text, row="_row")
+    rows = (docs.select(*old, normal_text(F.col(text)).alias("_body"), "_row")
             .select(*old, "_row", hash_text("_body").alias("_hash"), F.sha2("_body", 256).alias("_sha")))
     found = index.select(F.col("hash").alias("_hash"), F.col("text_sha256").alias("_sha"),
                          "keep_id", "keep_row", "group_size")
