@@ -53,20 +53,25 @@ def exceeding_filters(code: CapCode, vectors: np.ndarray) -> np.ndarray:
     """For each vector the numbers of the filters whose directions it exceeds.
 
     A vector's threshold is its FILTERS_PER_CODE-th largest product with any
-    filter, as a fixed one would leave some vectors in none.  The best sums of
-    four parts are made of the best sums of two, so the filters themselves are
-    never enumerated.
+    filter, as a fixed one would leave some vectors in none.  The best sums over
+    several parts are made of the best products of each, so the lists are joined
+    part by part and the filters themselves are never enumerated.
     """
     turned = (vectors @ code.rotation).reshape(len(vectors), PARTS, -1)
-    products = np.einsum("npw,psw->nps", turned, code.directions)
+    products = np.einsum("npw,psw->pns", turned, code.directions)
     size, take = products.shape[2], FILTERS_PER_CODE
-    out = np.empty((len(vectors), take), dtype="int64")
-    for row, (a, b, c, d) in enumerate(products):
-        left, right = (a[:, None] + b).ravel(), (c[:, None] + d).ravel()
-        i, j = np.argpartition(left, -take)[-take:], np.argpartition(right, -take)[-take:]
-        best = np.argpartition((left[i][:, None] + right[j]).ravel(), -take)[-take:]
-        out[row] = i[best // take] * size ** 2 + j[best % take]
-    return out
+
+    def best(values: np.ndarray) -> np.ndarray:
+        return np.argpartition(values, -take, axis=1)[:, -take:]
+
+    sums, filters = np.zeros((len(vectors), 1)), np.zeros((len(vectors), 1), dtype="int64")
+    for part in products:
+        at = best(part)
+        joined = (sums[:, :, None] + np.take_along_axis(part, at, axis=1)[:, None]).reshape(len(vectors), -1)
+        numbers = (filters[:, :, None] * size + at[:, None]).reshape(len(vectors), -1)
+        top = best(joined)
+        sums, filters = np.take_along_axis(joined, top, axis=1), np.take_along_axis(numbers, top, axis=1)
+    return filters
 
 
 def unit_rows(embeddings: pd.Series) -> np.ndarray:
