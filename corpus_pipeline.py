@@ -8,34 +8,47 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.llm import exact_dedup, jobs, language, packing, quality, simhash
 from provender.llm.shared import table, written
 
 
+def records(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Whole rows as ``doc``, so that no column of theirs clashes with an operator's."""
+    return docs.select(F.struct("*").alias("doc"), *columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter."""
-    found = language.identify_language(docs, docs)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    rows = records(docs)
+    found = language.identify_language(rows, rows, text="doc.text", lang="doc.lang")
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are toxic or of low quality."""
-    return quality.grade_texts(docs, jobs.ratings(spark, folder)).where("selected").select(*docs.columns)
+    graded = quality.grade_texts(records(docs, "doc_id"), jobs.ratings(spark, folder), text="doc.text")
+    return graded.where("selected").select("doc.*")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_dedup.find_copies(docs).where("kept").select(*docs.columns)
+    found = exact_dedup.find_copies(records(docs), key="doc.doc_id", text="doc.text")
+    return found.where("kept").select("doc.*")
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = written(simhash.near_copies(docs, words=4, radius=4), "near-copies")
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Rows are told apart by a number of their own, so those with a null or
+    repeated ``doc_id`` are judged one by one.
+    """
+    rows = written(records(docs, F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = written(simhash.near_copies(rows, words=4, radius=4, key="row", text="doc.text"), "near-copies")
+    first = groups.where("row = component_id").select("row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
