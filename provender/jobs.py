@@ -3,8 +3,8 @@
 
 Jobs over the warehouse run a full load into a fresh folder under the
 session's checkpoint root the first time they are asked for a given input
-folder in a session, and reuse that loaded warehouse afterwards (the raw
-inputs are immutable snapshots).  ``warehouse_full_load`` and
+folder in a session.  Later calls reuse that warehouse, and first load what is
+new if any input file has changed.  ``warehouse_full_load`` and
 ``stage_all_sources`` always start from an empty warehouse.
 """
 
@@ -24,9 +24,9 @@ from provender.operators.versions import latest_with_counts
 from provender.plans import checks, dds, marts, reports, staging
 from provender.plans.warehouse import Warehouse
 from provender.session import new_run_folder
-from provender.sources.tables import Sources, read_table
+from provender.sources.tables import SOURCE_NAMES, Sources, read_table
 
-_LOADED: dict[tuple[int, str], Warehouse] = {}
+_LOADED: dict[tuple[str, str], tuple[Warehouse, int | None]] = {}
 
 LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_month",
                   "orders_count", "orders_total_sum", "rate_avg", "order_processing_fee",
@@ -42,15 +42,24 @@ def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, label))
 
 
+def source_state(spark: SparkSession, folder: str) -> int | None:
+    """A checksum of the input files' names, sizes and times; their content is not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{folder.rstrip('/')}/{name}.parquet" for name in SOURCE_NAMES]))
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0]
+
+
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse fully loaded from ``folder``, built once per session."""
-    key = (id(spark), folder.rstrip("/"))
-    if key not in _LOADED:
+    """The session's warehouse of ``folder``, holding all that its files hold now."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    state = source_state(spark, folder)
+    wh, loaded = _LOADED.get(key, (None, None))
+    if wh is None or loaded != state:
         sources = Sources.read(spark, folder)
-        wh = fresh_warehouse(spark)
+        wh = wh or fresh_warehouse(spark)
         wh.run(sources, run_time(sources))
-        _LOADED[key] = wh
-    return _LOADED[key]
+        _LOADED[key] = wh, state
+    return wh
 
 
 # -- entry points ------------------------------------------------------------------

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import T0, sources, ts
-from provender import schemas
+from provender import jobs, schemas
 from provender.functions.documents import parse_bonus_transactions
 from provender.plans import dds, marts
 from provender.plans.warehouse import Warehouse
@@ -50,6 +50,16 @@ def test_a_stopped_run_loses_nothing(spark, full, monkeypatch, step):
         assert rows(wh.table(name)) == rows(full.table(name))
 
 
+def test_jobs_load_what_changed_in_the_session(spark, tmp_path):
+    folder, world = str(tmp_path), sources(spark)
+    world.map(lambda name, df: df.write.parquet(f"{folder}/{name}.parquet"))
+    assert [r.name for r in jobs.stage_bonus_ranks(spark, folder).collect()] == ["Novice"]
+    changed = spark.createDataFrame([(1, "Expert", D("5"), D("100")), (2, "Master", D("9"), D("500"))],
+                                    schemas.BONUS_RANKS)
+    changed.write.mode("overwrite").parquet(f"{folder}/bonus_ranks.parquet")
+    assert sorted(r.name for r in jobs.stage_bonus_ranks(spark, folder).collect()) == ["Expert", "Master"]
+
+
 def test_streamed_ledger_follows_corrections(spark):
     world, wh = sources(spark), fresh(spark)
     streams.prepare_static(wh, world)
