@@ -15,7 +15,7 @@ from provender.llm.shared import components, in_block_pairs, whole_groups, writt
 BITS = 64
 SEED = 42
 TILE = 256
-BLOCK_ROWS = 16_000  # larger blocks copy a row to fewer cells
+BLOCK_ROWS = 1000
 SLICE = 1 << 16  # shingles whose bits are counted at once
 
 
