@@ -3,9 +3,10 @@
 
 Jobs over the warehouse run a full load into a fresh folder under the
 session's checkpoint root the first time they are asked for a given input
-folder in a session.  Later calls reuse that warehouse, and first load what is
-new if any input file has changed.  ``warehouse_full_load`` and
-``stage_all_sources`` always start from an empty warehouse.
+folder in a session.  Later calls reuse that warehouse until an input file
+changes, which starts a full load into another fresh folder.
+``warehouse_full_load`` and ``stage_all_sources`` always start from an empty
+warehouse.
 """
 
 from __future__ import annotations
@@ -50,13 +51,17 @@ def source_state(spark: SparkSession, folder: str) -> int | None:
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The session's warehouse of ``folder``, holding all that its files hold now."""
+    """The session's warehouse of ``folder``, holding all that its files hold now.
+
+    Changed files are loaded from the start: past the saved cursors, late and
+    corrected rows would be missed, and rows that left the files would stay.
+    """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     state = source_state(spark, folder)
     wh, loaded = _LOADED.get(key, (None, None))
     if wh is None or loaded != state:
         sources = Sources.read(spark, folder)
-        wh = wh or fresh_warehouse(spark)
+        wh = fresh_warehouse(spark)
         wh.run(sources, run_time(sources))
         _LOADED[key] = wh, state
     return wh

@@ -60,6 +60,25 @@ def test_jobs_load_what_changed_in_the_session(spark, tmp_path):
     assert sorted(r.name for r in jobs.stage_bonus_ranks(spark, folder).collect()) == ["Expert", "Master"]
 
 
+def test_jobs_see_late_corrected_and_removed_rows(spark, tmp_path):
+    folder, world = str(tmp_path), sources(spark)
+    late, corrected, removed = 1, 2, 3
+    before = world.bonus_outbox.where(F.col("id") != late)
+    replace(world, bonus_outbox=before).map(lambda name, df: df.write.parquet(f"{folder}/{name}.parquet"))
+    assert jobs.stage_bonus_outbox(spark, folder).count() == before.count()
+    value = F.when(F.col("id") == corrected, F.replace("event_value", F.lit('"5"'), F.lit('"6"')))
+    now = (world.bonus_outbox.where(F.col("id") != removed)
+           .withColumn("event_value", F.coalesce(value, "event_value")))
+    now.write.mode("overwrite").parquet(f"{folder}/bonus_outbox.parquet")
+    moved = world.order_docs.where("_id <> 'o7'").withColumn(
+        "update_ts", F.lit(T0 - dt.timedelta(days=1)).cast("timestamp_ntz"))
+    moved.write.mode("overwrite").parquet(f"{folder}/order_docs.parquet")
+    found = jobs.stage_bonus_outbox(spark, folder)
+    assert rows(found) == rows(now.select(found.columns)) != rows(world.bonus_outbox.select(found.columns))
+    assert {(r.object_id, r.update_ts) for r in jobs.stage_order_documents(spark, folder).collect()} == {
+        (r["_id"], r.update_ts) for r in moved.collect()}
+
+
 def test_streamed_ledger_follows_corrections(spark):
     world, wh = sources(spark), fresh(spark)
     streams.prepare_static(wh, world)
