@@ -10,6 +10,7 @@ from provender.llm.shared import ASCII_LOWER, ASCII_UPPER, written
 
 BUCKET_ENTRIES = 20_000
 MAX_DEPTH = 18
+COMMON_COPIES = 1000
 
 
 def normal_text(text: Column) -> Column:
@@ -17,39 +18,51 @@ def normal_text(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), ASCII_UPPER, ASCII_LOWER)
 
 
-def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                bucket_entries: int = BUCKET_ENTRIES, hash_text=F.xxhash64, row: str | None = None) -> DataFrame:
+def merged(texts: DataFrame, *keys: str) -> DataFrame:
+    """One row for each different ``keys``, with the largest key, its row and the number of copies."""
+    return texts.groupBy(*keys).agg(
+        F.max("keep_id").alias("keep_id"),
+        F.coalesce(F.max_by("keep_row", "keep_id"), F.max("keep_row")).alias("keep_row"),
+        F.sum("group_size").alias("group_size"))
+
+
+def build_index(rows: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """One entry for each different text, on files in the cluster's shared folder.
 
-    Rows meet by hash, and those with equal hashes are told apart by their
-    bytes.  Copies within a task merge before the shuffle, so a text that a
-    third of all rows share costs one row per task.  A directory over leading
-    hash bits doubles where a bucket holds more than ``bucket_entries``; each
-    bucket has one owner task, which chains the different texts of one hash
-    (``chain`` counts from 0).
+    ``rows`` has id, text, row (a number of its own) and hash (of the normal
+    text).  A directory over leading hash bits doubles where a bucket would
+    get more than ``bucket_entries`` rows, and deals every row to the one task
+    that owns its bucket.  There the texts of equal hashes are compared whole;
+    different ones form a chain (``chain`` counts from 0).  A hash with over
+    ``COMMON_COPIES`` rows travels as one row for each of its texts, so a text
+    that a third of all rows share doesn't fill a bucket.
 
-    ``row`` names a column that numbers the rows; without it they are numbered
-    as they are read.  Columns: bucket, hash, chain, text_sha256, keep_id (largest
-    key), keep_row (the row it stands in) and group_size.
+    Columns: bucket, hash, chain, text_sha256, keep_id (largest key), keep_row
+    (the row it stands in) and group_size.
     """
-    rows = docs.select(F.col(key).alias("id"), normal_text(F.col(text)).alias("body"),
-                       (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
-    entries = written(
-        rows.groupBy(hash_text("body").alias("hash"), "body")
-        .agg(F.max("id").alias("keep_id"),
-             F.coalesce(F.max_by("row", "id"), F.max("row")).alias("keep_row"),
-             F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "keep_row", "group_size"),
-        "dedup-entries")
-    buckets = build_directory(entries.withColumn("one", F.lit(1)), "hash", "one", bucket_entries, MAX_DEPTH)
+    hashes = written(rows.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")), "dedup-hashes")
+    is_common = F.col("copies") > COMMON_COPIES
+    common = written(hashes.where(is_common).select("hash"), "common-hashes")
+    buckets = build_directory(hashes.withColumn("rows", F.when(is_common, 1).otherwise(F.col("copies"))),
+                              "hash", "rows", bucket_entries, MAX_DEPTH)
     depth = max(b.depth for b in buckets)
     slots = [(s, n) for n, b in enumerate(buckets)
              for s in range(b.prefix << (depth - b.depth), (b.prefix + 1) << (depth - b.depth))]
-    directory = docs.sparkSession.createDataFrame(slots, "slot long, bucket int")
+    directory = rows.sparkSession.createDataFrame(slots, "slot long, bucket int")
+
+    def texts(some: DataFrame) -> DataFrame:
+        return some.select("hash", normal_text(F.col("text")).alias("body"), F.col("id").alias("keep_id"),
+                           F.col("row").alias("keep_row"), F.lit(1).cast("long").alias("group_size"))
+
+    dealt = (texts(rows.join(common, "hash", "left_anti"))
+             .unionByName(merged(texts(rows.join(common, "hash", "left_semi")), "hash", "body"))
+             .withColumn("slot", leading_bits(F.col("hash"), depth))
+             .join(F.broadcast(directory), "slot").drop("slot").repartition("bucket"))
     chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("text_sha256")) - 1
-    return written(entries.withColumn("slot", leading_bits(F.col("hash"), depth))
-                   .join(F.broadcast(directory), "slot").drop("slot")
-                   .repartition("bucket").withColumn("chain", chain)
+    return written(merged(dealt, "bucket", "hash", "body")
+                   .select("bucket", "hash", F.sha2("body", 256).alias("text_sha256"),
+                           "keep_id", "keep_row", "group_size")
+                   .withColumn("chain", chain)
                    .select("bucket", "hash", "chain", "text_sha256", "keep_id", "keep_row", "group_size"),
                    "dedup-index")
 
@@ -66,10 +79,12 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     new = ("keep_id", "group_size", "kept", "text_sha256", "_hash", "_row", "_body")
     old = [F.col(f"`{c}`") for c in docs.columns if c not in new]
-    docs = written(docs.select(*old, F.monotonically_increasing_id().alias("_row")), "numbered")
-    index = build_index(docs, key, text, hash_text=hash_text, row="_row")
-    rows = (docs.select(*old, normal_text(F.col(text)).alias("_body"), "_row")
-            .select(*old, "_row", hash_text("_body").alias("_hash"), F.sha2("_body", 256).alias("_sha")))
+    docs = written(docs.select(*old, normal_text(F.col(text)).alias("_body"))
+                   .select(*old, F.monotonically_increasing_id().alias("_row"), hash_text("_body").alias("_hash")),
+                   "numbered")
+    index = build_index(docs.select(F.col(key).alias("id"), F.col(text).alias("text"),
+                                    F.col("_row").alias("row"), F.col("_hash").alias("hash")))
+    rows = docs.select(*old, "_row", "_hash", F.sha2(normal_text(F.col(text)), 256).alias("_sha"))
     found = index.select(F.col("hash").alias("_hash"), F.col("text_sha256").alias("_sha"),
                          "keep_id", "keep_row", "group_size")
     return (rows.join(found, ["_hash", "_sha"])

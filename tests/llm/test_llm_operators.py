@@ -137,6 +137,23 @@ def test_exact_copies(docs, hashing):
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", [1, 1000])
+def test_rows_are_dealt_to_buckets_before_copies_match(docs, monkeypatch, common):
+    build, given = exact_dedup.build_directory, []
+
+    def directory(keys, hashed, size, limit, depth):
+        given.append(set(keys.columns))
+        return build(keys, hashed, size, 5, depth)
+    monkeypatch.setattr(exact_dedup, "build_directory", directory)
+    monkeypatch.setattr(exact_dedup, "COMMON_COPIES", common, raising=False)
+    found = exact_dedup.find_copies(docs).collect()
+    assert not given[0] & {"text_sha256", "keep_id", "group_size"}
+    texts = Counter(re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "") for r in docs.collect())
+    assert Counter(r.text_sha256 for r in found if r.kept) == Counter(
+        hashlib.sha256(t.encode()).hexdigest() for t in texts)
+    assert sorted(r.group_size for r in found if r.kept) == sorted(texts.values())
+
+
 def slow_fingerprint(text, words=4):
     parts = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(parts[i:i + words]) for i in range(max(1, len(parts) - words + 1))] if parts else []
