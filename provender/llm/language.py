@@ -7,14 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 256
 WIDTHS = (3, 5)
 FILTERS = 12
 EMBEDDING = 6
-SAMPLE_WINDOWS = 6000
+LANGUAGE_WINDOWS = 1500
+LARGEST = (1 << 63) - 1
 BATCH_WINDOWS = 512
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -123,19 +124,28 @@ class ByteNetwork:
 
 
 def train_network(docs: DataFrame, text: str = "text", lang: str = "lang", seed: int = 3) -> ByteNetwork | None:
-    """A network fitted to at most about SAMPLE_WINDOWS windows of labelled ``docs``.
+    """A network fitted to at most LANGUAGE_WINDOWS windows of each language in labelled ``docs``.
 
-    Each sampled document gives one window from a place chosen by its hash, so
-    long texts are seen at any depth.  None without a labelled text.
+    Of each language the different texts with the lowest hashes are taken, once
+    each, so neither a rare language nor a text with many copies changes what
+    the others are learnt from.  A text gives one window from a place chosen by
+    its hash, so long texts are seen at any depth.  None without a labelled text.
     """
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(text).alias("text"), F.col(lang).alias("lang"))
-    total = docs.where(F.col(lang).isNotNull()).count()
-    pick = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    start = 1 + F.floor(pick * total / SAMPLE_WINDOWS % 1 * F.greatest(F.length("text") - WINDOW, F.lit(0)))
-    rows = (labelled.where(pick < SAMPLE_WINDOWS / max(total, 1))
-            .select(F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"), "lang")
-            .limit(2 * SAMPLE_WINDOWS).collect())
+        F.col(text).alias("text"), F.col(lang).alias("lang"),
+        F.shiftrightunsigned(F.xxhash64(F.col(text), F.lit(seed)), 1).alias("pick"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("pick")).collect()
+    # Twice the share needed, as the counts are estimates.
+    bounds = docs.sparkSession.createDataFrame(
+        [(name, min(LARGEST, LARGEST * 2 * LANGUAGE_WINDOWS // max(n, 1))) for name, n in sizes],
+        "lang string, bound long")
+    start = 1 + F.col("pick") % (F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    rows = (labelled.join(F.broadcast(bounds), "lang").where("pick <= bound")
+            .select("lang", "pick", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
+            .groupBy("lang", "pick").agg(F.min("text").alias("text"))
+            .withColumn("place", place).where(F.col("place") <= LANGUAGE_WINDOWS)
+            .select("text", "lang").collect())
     if not rows:
         return None
     rows.sort()

@@ -213,6 +213,17 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(df, df.limit(0)).collect()} == {"und"}
 
 
+def test_language_sample_has_rare_languages_and_each_text_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, windows, *_, **__: seen.append(windows) or self)
+    # Made-up texts: every third English one is the same, and five languages have one text each.
+    rare = F.when(F.col("id") < 5, F.concat(F.lit("l"), "id")).otherwise("en")
+    text = F.when((F.col("id") > 5) & (F.col("id") % 3 == 0), "shared").otherwise(F.concat(F.lit("text "), "id"))
+    network = language.train_network(spark.range(60_000).select(text.alias("text"), rare.alias("lang")))
+    assert network.labels == ["en", "l0", "l1", "l2", "l3", "l4"]
+    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == language.LANGUAGE_WINDOWS + 5
+
+
 def test_language_gradients():
     rng = np.random.default_rng(0)
     net = language.ByteNetwork(["a", "b"])
