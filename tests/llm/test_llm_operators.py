@@ -107,14 +107,15 @@ def test_similar_embeddings(spark):
     assert embedding_dedup.near_vectors(df.limit(0)).count() == 0
 
 
-def test_cap_filters_find_pairs_at_the_threshold():
+@pytest.mark.parametrize("vectors", [50_000, 1_000_000_000])
+def test_cap_filters_find_pairs_at_the_threshold(vectors):
     rng = np.random.default_rng(4)
     x, z = rng.standard_normal((2, 500, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     z -= (z * x).sum(axis=1, keepdims=True) * x
     y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
     met = np.zeros(500, bool)
-    for code in embedding_dedup.make_codes(64, 50_000):
+    for code in embedding_dedup.make_codes(64, vectors):
         a, b = (embedding_dedup.exceeding_filters(code, v) for v in (x, y))
         met |= [bool(np.intersect1d(p, q).size) for p, q in zip(a, b)]
     assert met.mean() >= 0.995
