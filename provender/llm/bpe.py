@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import itertools
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -107,7 +108,8 @@ class Tokenizer:
         """As ``merge_short``, for a word of any length: all pairs of the lowest rank at once.
 
         A merge makes only pairs of higher rank, except among equal ones, which
-        are taken from left to right.
+        are taken from left to right.  A pass looks at the whole word, so once
+        one merges little, ``merge_rest`` takes over.
         """
         parts = self.byte_ids[np.frombuffer(word, dtype="uint8")]
         while len(parts) > 1:
@@ -116,6 +118,8 @@ class Tokenizer:
             if low == NEVER:
                 break
             hits = np.nonzero(ranks == low)[0]
+            if len(hits) * 50 < len(parts):
+                return self.merge_rest(parts)
             # In a run of overlapping hits every other one merges.
             start = np.concatenate(([True], np.diff(hits) > 1))
             first = np.maximum.accumulate(np.where(start, np.arange(len(hits)), 0))
@@ -124,6 +128,35 @@ class Tokenizer:
             parts = np.delete(parts, hits + 1)
         return parts.astype("<u4").tobytes()
 
+    def merge_rest(self, parts: np.ndarray) -> bytes:
+        """Merge pair after pair from a heap of ranks; each looks only at its two neighbours."""
+        ranks = self.ranks(parts[:-1], parts[1:]).tolist() + [NEVER]
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank != NEVER]
+        heapq.heapify(heap)
+        parts = parts.tolist()
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        while heap:
+            rank, at = heapq.heappop(heap)
+            if ranks[at] != rank:
+                continue  # one of the two parts has merged since
+            gone = after[at]
+            parts[at], parts[gone], ranks[gone] = int(self.merged[rank]), None, NEVER
+            after[at] = after[gone]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for left in (before[at], at):
+                right = after[left] if left >= 0 else len(parts)
+                if left >= 0:
+                    ranks[left] = (self.rank_of.get(parts[left] << 20 | parts[right], NEVER)
+                                   if right < len(parts) else NEVER)
+                    if ranks[left] != NEVER:
+                        heapq.heappush(heap, (ranks[left], left))
+        return np.array([p for p in parts if p is not None], dtype="<u4").tobytes()
+
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_rank.tolist()))
+
     def learn_words(self, words: set[str]) -> None:
         by_size: dict[int, list[tuple[str, bytes]]] = {}
         for word in itertools.filterfalse(self.words.__contains__, words):

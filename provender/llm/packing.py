@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from provender.llm.bpe import WORD, read_vocabulary, tokenizer
 from provender.llm.shared import written
 
 BLOCK_PIECES = 4096
+#: The compiled encoder runs out of stack on white space much longer than this.
+LONG_SPACE = regex.compile(r"\s{100000}")
 
 
 class Placement(NamedTuple):
@@ -142,6 +145,14 @@ def compiled_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=WORD.pattern, mergeable_ranks=words, special_tokens=special)
 
 
+def encode_document(text: str | None, definition: str) -> np.ndarray:
+    """Ids of a whole text, with special tokens recognised; null counts as empty."""
+    text = text or ""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return np.frombuffer(tokenizer(definition).encode([text])[0], dtype="<u4")
+    return compiled_encoder(definition).encode_to_numpy(text, allowed_special="all")
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int | None) -> DataFrame:
     """One row per piece of the texts of ``docs`` (id, text): id, piece, start, length, ids_crc32.
 
@@ -152,11 +163,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int | No
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = compiled_encoder(definition.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), tail).astype("<u4")
+                ids = np.append(encode_document(text, definition.value), tail).astype("<u4")
                 start, piece = 0, 0
                 while start < len(ids):
                     stop = start + ((len(ids) - start) % capacity or capacity)
