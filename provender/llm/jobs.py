@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from provender.llm import bpe, embedding_dedup, exact_dedup, language, licenses, packing, quality, sharding, simhash
+from provender.llm import (
+    bpe, embedding_dedup, exact_dedup, fill_middle, language, licenses, line_dedup, packing, quality, sharding, simhash,
+    spelling,
+)
 from provender.llm.shared import table
 from provender.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from provender.session import new_run_folder
@@ -113,3 +116,22 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = quality.grade_texts(docs, ratings(spark, folder))
     return found.select("doc_id", "expected_grade", "best_grade_chance", "selected")
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the documents as fill-in-the-middle texts, and of the texts restored from those."""
+    found = fill_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore_text(F.col("arranged"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("arranged", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents, some with a letter left out, and the forms they are variants of."""
+    return spelling.group_variants(table(spark, folder, "documents"), read=spelling.with_slips)
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of what it keeps."""
+    found = line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
