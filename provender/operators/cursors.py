@@ -22,20 +22,16 @@ CURSOR_TABLE = "_cursors"
 class CursorStore:
     """Saved positions, one settings map per workflow key.
 
-    The whole map is a few bytes, so it is kept on the driver and each save
-    writes it as the next version of a small JSON state file (written, then
-    renamed into place).
+    The whole map is a few bytes.  It is saved in the snapshot that names the
+    tables, so data and positions change together.
     """
 
     def __init__(self, store: TableStore, table: str = CURSOR_TABLE):
         self.store = store
         self.table = table
-        self._cache: dict[str, dict[str, str]] | None = None
 
     def _load(self) -> dict[str, dict[str, str]]:
-        if self._cache is None:
-            self._cache = self.store.read_state(self.table) or {}
-        return self._cache
+        return self.store.read_state(self.table) or {}
 
     def settings(self, workflow: str) -> dict[str, str]:
         return dict(self._load().get(workflow, {}))
@@ -72,7 +68,6 @@ class CursorStore:
         state = dict(self._load())
         state[workflow] = merged
         self.store.write_state(self.table, state)
-        self._cache = state
 
 
 def _cursor_text(value) -> str:

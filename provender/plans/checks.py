@@ -77,7 +77,7 @@ def broken_references(order_docs: DataFrame, delivery_feed: DataFrame,
         F.lit("order").alias("parent"))
     final = (newest_orders(order_docs, DEFAULT_START)
              .where(F.col("final_status").isin(*FINAL_STATUSES)))
-    no_delivery = final.join(delivery_feed.select(F.col("order_id").alias("_id")), "_id",
+    no_delivery = final.join(deliveries.select(F.col("order_id").alias("_id")), "_id",
                              "left_anti").select(
         F.lit("order").alias("child"), F.col("_id").alias("child_key"),
         F.lit("delivery").alias("parent"))
@@ -170,7 +170,7 @@ WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_docs o WHERE o._i
 UNION
 SELECT 'order', _id, 'delivery' FROM orders o
 WHERE final_status IN ('CLOSED', 'CANCELLED')
-  AND NOT EXISTS (SELECT 1 FROM delivery_feed d WHERE d.order_id = o._id)
+  AND NOT EXISTS (SELECT 1 FROM landings d WHERE d.order_id = o._id)
 """
 
 

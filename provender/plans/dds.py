@@ -231,7 +231,7 @@ def last_lines(order_docs: DataFrame) -> DataFrame:
 def latest_bonus_payments(events: DataFrame) -> DataFrame:
     """Per (order_id, product_id), the last payment of the order's latest
     valid bonus transaction (greatest event_ts, then greatest id)."""
-    valid = parsed_transactions(events).where("p.order_id IS NOT NULL AND p.product_payments IS NOT NULL")
+    valid = parsed_transactions(events).where("p.order_id IS NOT NULL")
     latest = latest_per_key(valid.select(F.col("p.order_id").alias("order_id"), "event_id", "event_ts", "p"),
                             ["order_id"], ["event_ts", "event_id"])
     chosen = transaction_payments(latest.select("event_id", "event_ts", "p"))

@@ -2,19 +2,22 @@
 
 Every load follows the same shape: read the saved cursor, select the rows
 past it (the filter reaches the scan), transform, validate, upsert into the
-table's next version, and only then save the new cursor.  A run that stops
-half way leaves the old version and the old cursor in place, so the next run
-repeats the work without duplicating it.
+table, and save the new cursor.  All tables and cursors of a run become
+visible together when it ends.  A run that stops half way leaves the last
+finished run in place, and the next one repeats the work.
 
 Rows that reference a dimension row which has not arrived are kept in a
 ``pending`` table and retried by every later run; rows that break a rule go
-to ``quarantine`` with a reason.  Nothing is deleted from the dimension,
-fact or mart tables.
+to ``quarantine`` with a reason.  Deliveries, orders and fact lines that a
+correction makes invalid, or leaves without a row they refer to, are taken
+out again.  Mart rows are overwritten but never deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +59,11 @@ LOAD_ID = "_load_id"
 LANDINGS = "stg_landings"
 # Dates of every final order version staged, also those a newer version replaced.
 ORDER_DATES = "stg_order_dates"
+# The newest landing of each delivery that has no row of its own: it breaks a rule
+# or its courier is unknown.  An older landing that arrives late must not bring it back.
+LEFT_OUT = "left_out_deliveries"
 # Orders whose rows are about to change, with the groups they stood in before.
-# Each later step saves how far it has read, so a stopped run loses none.
+# Each later step saves how far it has read.
 CHANGES = "changed_orders"
 NOT_YET = -1  # the position of a step that has never finished: all orders count as changed
 
@@ -91,10 +97,15 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.store.exists(name)
 
-    def _merge(self, name: str, batch: DataFrame, key: list[str],
-               update: list[str] | None = None, version: str | None = None) -> DataFrame:
-        current = self.store.read(name)
-        return self.store.write(name, upsert(current, batch, key, update, version))
+    def _merge(self, name: str, batch: DataFrame, key: list[str], update: list[str] | None = None,
+               version: str | None = None, gone: DataFrame | None = None) -> DataFrame:
+        """Upsert ``batch`` by ``key``, and remove the rows whose key is in ``gone`` but not in ``batch``."""
+        def combine(stored: DataFrame | None) -> DataFrame:
+            if stored is not None and gone is not None:
+                stored = stored.join(gone.select(*key), key, "left_anti").select(*stored.columns)
+            return upsert(stored, batch, key, update, version)
+        keys = batch.select(*key) if gone is None else batch.select(*key).unionByName(gone.select(*key))
+        return self.store.merge(name, keys, key, combine)
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Keep a batch for the step's count, cursor and upsert.
@@ -112,6 +123,15 @@ class Warehouse:
         self._kept.append(kept)
         return kept
 
+    @contextmanager
+    def one_run(self) -> Iterator[None]:
+        """Show all writes inside at once at the end, or none if it fails; then drop kept batches."""
+        try:
+            with self.store.run():
+                yield
+        finally:
+            self.release()
+
     def release(self) -> None:
         """Drop the batches kept during the current run."""
         for df in self._kept:
@@ -134,30 +154,32 @@ class Warehouse:
                           self._last_change() + 1)
 
     def _last_change(self) -> int:
-        return self.store.last_partition(CHANGES, LOAD_ID) or 0
+        return self.store.last_appended(CHANGES) or 0
 
     def changed_orders(self, workflow: str) -> DataFrame:
         """Logged orders the workflow has not yet applied."""
-        log = self.store.read_appended(CHANGES)
+        log = self.store.read_appended(CHANGES, self.cursors.integer(workflow, CHANGES, NOT_YET))
         if log is None:
             return self.spark.createDataFrame(
                 [], "order_key string, old_courier string, old_restaurant string, old_ts timestamp_ntz")
-        return after(log, LOAD_ID, self.cursors.integer(workflow, CHANGES, NOT_YET)).drop(LOAD_ID)
+        return log.drop(LOAD_ID)
 
     # -- pending and quarantine -------------------------------------------
 
-    def _replace_pending(self, sources: list[str], rows: DataFrame) -> None:
+    def _replace_pending(self, source: str, rows: DataFrame, tried: DataFrame) -> None:
+        """Put ``rows`` in place of the pending rows of the keys ``tried``: deliveries or orders."""
         current = self.table("pending")
         rows = self._materialize(rows.select(*schemas.PENDING.names))
-        old = current.where(F.col("source").isin(*sources))
-        if rows.isEmpty() and old.isEmpty():
+        tried = tried.toDF("_tried")
+        match = (F.col("source") == source) & (F.substring_index("row_key", "/", 1) == F.col("_tried"))
+        if rows.isEmpty() and current.join(tried, match, "left_semi").isEmpty():
             return
-        kept = current.where(~F.col("source").isin(*sources))
-        self.store.write("pending", kept.unionByName(rows))
+        self.store.write("pending", current.join(tried, match, "left_anti").unionByName(rows))
 
-    def pending_keys(self, source: str) -> DataFrame:
-        pending = self.table("pending")
-        return pending.where(F.col("source") == source).select("row_key").distinct()
+    def pending_keys(self, source: str, *missing: str) -> DataFrame:
+        """Keys of the rows of ``source`` that wait for one of the ``missing`` kinds."""
+        pending = self.table("pending").where((F.col("source") == source) & F.col("missing").isin(*missing))
+        return pending.select(F.substring_index("row_key", "/", 1).alias("row_key")).distinct()
 
     def _quarantine(self, rows: DataFrame, what: str) -> None:
         rows = self._materialize(rows.select(*schemas.QUARANTINE.names))
@@ -263,7 +285,7 @@ class Warehouse:
             dates = rows.select("final_status", "date").where(F.col("final_status").isin(*dds.FINAL_STATUSES))
             if not dates.isEmpty():
                 self.store.append(ORDER_DATES, dates.distinct(), LOAD_ID,
-                                  (self.store.last_partition(ORDER_DATES, LOAD_ID) or 0) + 1)
+                                  (self.store.last_appended(ORDER_DATES) or 0) + 1)
         return self._stage(kind, staging.stage_documents(rows), ["object_id"], "update_ts",
                            workflow, version="update_ts")
 
@@ -326,15 +348,24 @@ class Warehouse:
         """Whether ``table`` was written after load ``cursor``.
 
         Rows carry the number of the write that stored them (a table
-        version, or the partition of an append-only table), so this needs
-        only the folder listing, not a Spark job.
+        version, or the position in a log), so this needs no Spark job.
         """
         if table in (LANDINGS, ORDER_DATES):
-            version = self.store.last_partition(table, LOAD_ID)
+            version = self.store.last_appended(table)
         else:
             version = self.store.version(table)
         return version is not None and version > cursor
 
+    def _versions(self, tables: list[str]) -> dict[str, int]:
+        return {name: self.store.version(name) or 0 for name in tables}
+
+    def _new_inputs(self, workflow: str, tables: list[str]) -> bool:
+        """Whether one of ``tables`` was written since the step saved their versions.
+
+        Only then can rows that wait for them in ``pending`` be resolved.
+        """
+        return any(self._has_new(name, self.cursors.integer(workflow, name, 0)) for name in tables)
+
     def _landing_cursor(self, workflow: str, name: str, column: str):
         if column == LOAD_ID:
             return self.cursors.integer(workflow, name, 0)
@@ -380,32 +411,40 @@ class Warehouse:
     def load_deliveries(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
         """Newest landing per delivery: validated, resolved to its courier,
         and the order-to-delivery bridge refreshed for the orders it touches."""
-        if (landing_column == LOAD_ID and self.has("dm_deliveries")
-                and not self._has_new(LANDINGS, self._landing_cursor(
-                    "dds.deliveries", LOAD_ID, LOAD_ID))
-                and not self._has_new("dm_couriers", self.cursors.integer(
-                    "dds.deliveries", "couriers_version", 0))):
+        same_couriers = self.has("dm_deliveries") and not self._new_inputs("dds.deliveries", ["dm_couriers"])
+        if (same_couriers and landing_column == LOAD_ID
+                and not self._has_new(LANDINGS, self._landing_cursor("dds.deliveries", LOAD_ID, LOAD_ID))):
             return
         batch, top = self._new_landings(landings, "dds.deliveries", landing_column)
-        if top is None and self.pending_keys("delivery").isEmpty() and self.has("dm_deliveries"):
+        if top is None and same_couriers:
             return
-        retry = landings.join(self.pending_keys("delivery")
+        retry = landings.join(self.pending_keys("delivery", "courier")
                               .withColumnRenamed("row_key", "delivery_id"), "delivery_id", "left_semi")
         candidates = batch.unionByName(retry, allowMissingColumns=True) if top is not None else retry
         candidates = candidates.select(*[c for c in landings.columns if c != LOAD_ID])
-        latest = self._materialize(latest_per_key(candidates, ["delivery_id"], ["fetched_at"]))
-        rows, pending, rejected = dds.delivery_rows(latest, self.table("dm_couriers"))
+        latest = latest_per_key(candidates, ["delivery_id"], ["fetched_at"])
+        stored = self.table("dm_deliveries").select("delivery_id", F.col("fetched_at").alias("stored_at"), "order_key")
+        if self.has(LEFT_OUT):
+            stored = stored.unionByName(self.store.read(LEFT_OUT).select(
+                "delivery_id", F.col("fetched_at").alias("stored_at"), F.lit(None).cast("string").alias("order_key")))
+        # ``old_order`` is the order the delivery stood under, if it had a row.
+        latest = self._materialize(latest.join(stored.withColumnRenamed("order_key", "old_order"), "delivery_id", "left")
+                                   .where("stored_at IS NULL OR fetched_at >= stored_at").drop("stored_at"))
+        rows, pending, rejected = dds.delivery_rows(latest.drop("old_order"), self.table("dm_couriers"))
         self._quarantine(rejected, "deliveries")
         rows = self._materialize(rows)
-        touched = rows.select("order_key").distinct()
+        left_out = self._materialize(latest.select("delivery_id", "fetched_at").join(rows, "delivery_id", "left_anti"))
+        touched = self._materialize(rows.select("order_key").unionByName(
+            latest.where("old_order IS NOT NULL").select(F.col("old_order").alias("order_key"))).distinct())
         self._note_changes(touched)
-        self._merge("dm_deliveries", rows, ["delivery_id"], version="fetched_at")
-        self._replace_pending(["delivery"], pending)
+        self._merge("dm_deliveries", rows, ["delivery_id"], gone=left_out)
+        self._merge(LEFT_OUT, left_out, ["delivery_id"], gone=rows)
+        self._replace_pending("delivery", pending, latest.select("delivery_id"))
         deliveries = self.table("dm_deliveries").join(touched, "order_key", "left_semi")
-        if not self.has("order_delivery_bridge") or not rows.isEmpty():
-            self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"])
-        self.cursors.save("dds.deliveries", {landing_column: top,
-                                             "couriers_version": self.store.version("dm_couriers")})
+        if not self.has("order_delivery_bridge") or not touched.isEmpty():
+            self._merge("order_delivery_bridge", dds.bridge_rows(deliveries), ["order_id"],
+                        gone=touched.withColumnRenamed("order_key", "order_id"))
+        self.cursors.save("dds.deliveries", {landing_column: top, **self._versions(["dm_couriers"])})
 
     def load_products(self, restaurant_docs: DataFrame) -> None:
         """Every restaurant version past the cursor, as if each were its own run."""
@@ -423,28 +462,41 @@ class Warehouse:
         staged = self.staged("orders")
         if staged is None:
             return
+        # Orders that wait for a delivery come back with the changes that it causes.
+        parents = {"dm_restaurants": "restaurant", "dm_users": "user", "dm_timestamps": "timestamp"}
         cursor = self.cursors.integer("dds.orders", LOAD_ID, 0)
+        if (self.has("dm_orders") and not self._has_new(STAGED_TABLES["orders"], cursor)
+                and self.cursors.integer("dds.orders", CHANGES, NOT_YET) == self._last_change()
+                and not self._new_inputs("dds.orders", [*parents])):
+            return
         changed = after(staged, LOAD_ID, cursor)
         bridge = self.table("order_delivery_bridge")
-        keys = (self.pending_keys("order").withColumnRenamed("row_key", "object_id")
+        came = [kind for table, kind in parents.items() if self._new_inputs("dds.orders", [table])]
+        keys = (self.pending_keys("order", *came).withColumnRenamed("row_key", "object_id")
                 .unionByName(self.changed_orders("dds.orders").select(F.col("order_key").alias("object_id")))
                 .distinct())
         batch = self._materialize(changed.unionByName(staged.join(keys, "object_id", "left_semi"))
                                   .dropDuplicates(["object_id"]))
         top = max_value(changed, LOAD_ID)
         if batch.isEmpty() and self.has("dm_orders"):
-            self.cursors.save("dds.orders", {CHANGES: self._last_change()})
+            self.cursors.save("dds.orders", {CHANGES: self._last_change(), **self._versions([*parents])})
             return
         rows, pending = dds.order_rows(batch, self.table("dm_restaurants"), self.table("dm_users"),
                                        self.table("dm_timestamps"), bridge)
         rows = self._materialize(rows)
         if self.has("dm_orders"):
+            # An order that lost its delivery, or another row it refers to, waits again.
+            gone = self._materialize(self.table("dm_orders").select("order_key").join(
+                pending.select(F.col("row_key").alias("order_key")), "order_key", "left_semi"))
             rows = self._materialize(changed_rows(self.table("dm_orders"), rows, ["order_key"]))
-        if not rows.isEmpty() or not self.has("dm_orders"):
-            self._note_changes(rows.select("order_key"))
+            changes = self._materialize(rows.select("order_key").unionByName(gone))
+            if not changes.isEmpty():
+                self._note_changes(changes)
+                self._merge("dm_orders", rows, ["order_key"], gone=gone)
+        else:
             self._merge("dm_orders", rows, ["order_key"])
-        self._replace_pending(["order"], pending)
-        self.cursors.save("dds.orders", {LOAD_ID: top, CHANGES: self._last_change()})
+        self._replace_pending("order", pending, batch.select("object_id"))
+        self.cursors.save("dds.orders", {LOAD_ID: top, CHANGES: self._last_change(), **self._versions([*parents])})
 
     def load_fact(self) -> None:
         """Fact lines of orders that changed, got a new bonus event, or wait
@@ -452,11 +504,15 @@ class Warehouse:
         outbox = self.staged("outbox")
         if outbox is None or not self.has("dm_orders"):
             return
+        event_cursor = self.cursors.integer("dds.fct", "events", 0)
+        if (self.has("fct_product_sales") and not self._has_new(STAGED_TABLES["outbox"], event_cursor)
+                and self.cursors.integer("dds.fct", CHANGES, NOT_YET) == self._last_change()
+                and not self._new_inputs("dds.fct", ["dm_products"])):
+            return
         if self.cursors.integer("dds.fct", CHANGES, NOT_YET) == NOT_YET:
             written_orders = self.table("dm_orders").select("order_key")
         else:
             written_orders = self.changed_orders("dds.fct").select("order_key")
-        event_cursor = self.cursors.integer("dds.fct", "events", 0)
         bonus = (outbox.where(F.col("event_type") == "bonus_transaction")
                  .where(F.col("event_ts") > ts_literal(DEFAULT_START)))
         new_events = self._materialize(after(bonus, LOAD_ID, event_cursor))
@@ -467,12 +523,14 @@ class Warehouse:
                 F.lit("outbox").alias("source"), F.col("id").cast("string").alias("row_key"), "reason",
                 F.col("event_ts").alias("arrived_at"), F.col("event_value").alias("row")), "outbox")
         new_event_orders = new_events.select("order_key").where(F.col("order_key").isNotNull())
-        pending_orders = (self.pending_keys("order_line")
-                          .select(F.substring_index("row_key", "/", 1).alias("order_key")))
+        # Lines that wait for their bonus event come back with the event.
+        came = ["product"] if self._new_inputs("dds.fct", ["dm_products"]) else []
+        pending_orders = self.pending_keys("order_line", *came).toDF("order_key")
         keys = self._materialize(written_orders.unionByName(new_event_orders)
                                  .unionByName(pending_orders).distinct())
         if keys.isEmpty() and self.has("fct_product_sales"):
-            self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change()})
+            self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change(),
+                                      **self._versions(["dm_products"])})
             return
         orders = self.table("dm_orders").join(keys, "order_key", "left_semi")
         staged = (self.staged("orders").join(keys.withColumnRenamed("order_key", "object_id"),
@@ -484,14 +542,18 @@ class Warehouse:
         rows, pending = dds.fact_rows(lines, orders, self.table("dm_products"), payments)
         key = ["order_sk", "product_sk"]
         if self.has("fct_product_sales"):
+            stored = self.table("fct_product_sales").join(keys, "order_key", "left_semi")
+            gone = self._materialize(stored.select("order_key", *key).join(rows, key, "left_anti"))
             rows = self._materialize(changed_rows(self.table("fct_product_sales"), rows, key))
-            if not rows.isEmpty():
-                self._note_changes(rows.select("order_key"))
-                self._merge("fct_product_sales", rows, key)
+            changes = self._materialize(rows.select("order_key").unionByName(gone.select("order_key")))
+            if not changes.isEmpty():
+                self._note_changes(changes)
+                self._merge("fct_product_sales", rows, key, gone=gone)
         else:
             self._merge("fct_product_sales", rows, key)
-        self._replace_pending(["order_line"], pending)
-        self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change()})
+        self._replace_pending("order_line", pending, keys)
+        self.cursors.save("dds.fct", {"events": event_top, CHANGES: self._last_change(),
+                                      **self._versions(["dm_products"])})
 
     def refresh_dds(self, sources: Sources, landings: DataFrame | None = None,
                     landing_column: str = "fetched_at") -> DataFrame:
@@ -557,7 +619,7 @@ class Warehouse:
 
     def refresh_ledger_groups(self) -> None:
         """Recompute the courier-months that changed orders belong to now or
-        belonged to before, and replace their ledger rows."""
+        belonged to before.  One that has no orders left keeps its last row."""
         if not self.has("fct_product_sales"):
             return
         workflow, position, inputs = "cdm.dm_courier_ledger", self._last_change(), self.ledger_input()
@@ -576,12 +638,12 @@ class Warehouse:
                     F.year("old_ts").cast("smallint").alias("settlement_year"),
                     F.month("old_ts").cast("smallint").alias("settlement_month"))).distinct())
             rows = marts.courier_ledger(inputs.join(groups, marts.LEDGER_KEY, "left_semi"))
-            self._replace_groups("dm_courier_ledger", self._valid_ledger(rows), groups, marts.LEDGER_KEY)
+            self._merge("dm_courier_ledger", self._valid_ledger(rows), marts.LEDGER_KEY)
         self.cursors.save(workflow, {CHANGES: position})
 
     def refresh_settlement_groups(self) -> None:
         """Recompute the restaurant-days that changed orders belong to now or
-        belonged to before, and replace their settlement rows."""
+        belonged to before.  One that has no orders left keeps its last row."""
         if not self.has("fct_product_sales"):
             return
         workflow, position = "cdm.dm_settlement_report", self._last_change()
@@ -601,15 +663,33 @@ class Warehouse:
                 F.to_date("old_ts").alias("settlement_date"))).distinct())
             affected = orders.join(groups.withColumnRenamed("restaurant_id", "restaurant_key"),
                                    ["restaurant_key", "settlement_date"], "left_semi").drop("settlement_date")
-            self._replace_groups("dm_settlement_report",
-                                 marts.restaurant_settlement(fact, affected, restaurants),
-                                 groups, marts.SETTLEMENT_KEY)
+            self._merge("dm_settlement_report", marts.restaurant_settlement(fact, affected, restaurants),
+                        marts.SETTLEMENT_KEY)
         self.cursors.save(workflow, {CHANGES: position})
 
-    def _replace_groups(self, name: str, rows: DataFrame, groups: DataFrame, key: list[str]) -> None:
-        """Write ``rows`` for all of ``groups``; a group without rows loses its old one."""
-        kept = self.table(name).join(groups, key, "left_anti")
-        self.store.write(name, kept.select(*rows.columns).unionByName(rows))
+    def refresh_names(self) -> None:
+        """Take over new names of couriers and restaurants into mart rows that nothing else changed."""
+        for mart, dimension, key, name in (
+                ("dm_courier_ledger", "dm_couriers", "courier_id", "courier_name"),
+                ("dm_settlement_report", "dm_restaurants", "restaurant_id", "restaurant_name")):
+            version = self.store.version(dimension) or 0
+            if self.cursors.integer(f"cdm.{mart}", "names", 0) == version:
+                continue
+            names = self.table(dimension).select(key, F.col(name).alias("_name"))
+            rows = self.table(mart)
+            renamed = self._materialize(rows.join(names, key).where(~F.col(name).eqNullSafe(F.col("_name")))
+                                        .withColumn(name, F.col("_name")).select(*rows.columns))
+            if not renamed.isEmpty():
+                self._merge(mart, renamed, marts.LEDGER_KEY if key == "courier_id" else marts.SETTLEMENT_KEY)
+            self.cursors.save(f"cdm.{mart}", {"names": version})
+
+    def load_marts(self, as_of: dt.datetime) -> None:
+        """Bring both marts up to date by recomputing only the groups that changed."""
+        self.refresh_ledger_groups()
+        self.refresh_settlement_groups()
+        self.refresh_names()
+        for mart in ("dm_courier_ledger", "dm_settlement_report"):
+            self.cursors.save(f"cdm.{mart}", {"as_of": as_of})
 
     def _valid_ledger(self, ledger: DataFrame) -> DataFrame:
         """Ledger rows that keep every rule; the others go to quarantine, or
@@ -649,10 +729,8 @@ class Warehouse:
         """Staging, dds and both marts in order; returns the courier ledger."""
         if as_of is None:
             as_of = max_value(sources.delivery_feed, "fetched_at") or DEFAULT_START
-        try:
+        with self.one_run():
             self.stage_all(sources, as_of)
             self.refresh_dds(sources)
-            self.refresh_marts(as_of)
-        finally:
-            self.release()
+            self.load_marts(as_of)
         return self.table("dm_courier_ledger")

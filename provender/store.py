@@ -1,159 +1,236 @@
-"""Keyed warehouse tables kept as versioned Parquet folders.
+"""Keyed warehouse tables: bucketed Parquet folders under one snapshot per run.
 
-Each write of table ``name`` goes to a fresh folder ``<root>/<name>/v=<n>``.
-Spark's ``_SUCCESS`` marker commits it; readers take the newest committed
-version.  Rewriting into a fresh folder avoids the Parquet rule that a path
-cannot be overwritten while it is being read, and a job that dies mid-write
-leaves the previous version current.  The store assumes one writer per table.
+Every write goes to a fresh folder, which nobody reads until a snapshot file
+names it.  A snapshot lists the folders of all tables and the saved cursors,
+and is put in place by one rename.  So readers see whole runs only, and a run
+that breaks off leaves everything as it was.
 
-Only metadata (folder listings, a marker check) touches the driver; table data
-is read and written by the executors.
+A table that has outgrown one folder is split by the hash of its key into
+buckets of about ``BUCKET_BYTES``.  A merge then reads and writes only the
+buckets that its batch touches.
+
+The store assumes one writer.  Folder names, sizes and cursors pass through the
+driver; rows don't.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SNAPSHOTS = "_snapshots"
+BUCKET = "_bucket"
+BUCKET_BYTES = 256 << 20
+
 
 class TableStore:
-    """A folder of versioned tables."""
+    """A folder of tables, logs and small state objects, as of one snapshot."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_bytes = bucket_bytes
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_cls(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self, name: str) -> list[int]:
-        path = self._path_cls(f"{self.root}/{name}")
-        if not self._fs.exists(path):
-            return []
-        found = []
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            if base.startswith("v=") and base[2:].isdigit():
-                marker = self._path_cls(f"{self.root}/{name}/{base}/_SUCCESS")
-                if self._fs.exists(marker):
-                    found.append(int(base[2:]))
-        return sorted(found)
+        self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+        self._in_run = False
+        self.refresh()
+
+    # -- snapshots -------------------------------------------------------------
+
+    def refresh(self) -> None:
+        """Take over the newest snapshot, e.g. in a reader while another process loads."""
+        numbers = []
+        folder = self._path_cls(f"{self.root}/{SNAPSHOTS}")
+        if self._fs.exists(folder):
+            names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+            numbers = [int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json")]
+        self._number = max(numbers, default=0)
+        self._now = {"tables": {}, "logs": {}, "state": {}}
+        if self._number:
+            stream = self._fs.open(self._path_cls(f"{self.root}/{SNAPSHOTS}/v={self._number:09d}.json"))
+            try:
+                self._now = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+
+    def _commit(self) -> None:
+        if self._in_run:
+            return
+        part = self._path_cls(f"{self.root}/{SNAPSHOTS}/.part-{uuid.uuid4().hex}")
+        out = self._fs.create(part, True)
+        try:
+            out.write(bytearray(json.dumps(self._now, sort_keys=True).encode()))
+        finally:
+            out.close()
+        self._number += 1
+        if not self._fs.rename(part, self._path_cls(f"{self.root}/{SNAPSHOTS}/v={self._number:09d}.json")):
+            raise RuntimeError(f"could not save snapshot {self._number} of {self.root}")
 
-    def version(self, name: str) -> int | None:
-        versions = self._versions(name)
-        return versions[-1] if versions else None
+    @contextmanager
+    def run(self) -> Iterator[None]:
+        """All writes inside become visible together at the end, or not at all.
 
-    def path(self, name: str, version: int | None = None) -> str | None:
-        version = self.version(name) if version is None else version
-        if version is None:
-            return None
-        return f"{self.root}/{name}/v={version:06d}"
+        After that, folders that this store has written itself and that neither
+        the new snapshot nor the one before the run names are removed, so readers
+        may stay one run behind.  Runs inside a run belong to the outer one.
+        """
+        if self._in_run:
+            yield
+            return
+        before = copy.deepcopy(self._now)
+        self._in_run = True
+        try:
+            yield
+        except BaseException:
+            self._now = before
+            raise
+        finally:
+            self._in_run = False
+        if self._now != before:
+            self._commit()
+        for folder in self._made - self._folders(before) - self._folders(self._now):
+            self._fs.delete(self._path_cls(folder), True)
+            self._made.discard(folder)
+
+    @staticmethod
+    def _folders(snapshot: dict) -> set[str]:
+        """The written folders a snapshot names; a bucket lies one level below its own."""
+        tables = {f.split(f"/{BUCKET}=")[0] for t in snapshot["tables"].values() for f in t["folders"] if f}
+        return tables | {f for log in snapshot["logs"].values() for _, f in log["folders"]}
+
+    def _new_folder(self, name: str) -> str:
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    # -- tables ------------------------------------------------------------------
+
+    def version(self, name: str) -> int | None:
+        """How many times the table was written."""
+        return self._now["tables"][name]["version"] if self.exists(name) else None
 
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None
+        return name in self._now["tables"]
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The current version, or an empty frame of ``schema`` (None without one)."""
-        path = self.path(name)
-        if path is None:
-            if schema is None:
-                return None
+    def folders(self, name: str) -> list[str]:
+        """Where the table's rows lie now: one folder for each bucket that has some."""
+        return [f for f in self._now["tables"][name]["folders"] if f]
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The current rows, or an empty frame of ``schema`` (None without one)."""
+        if not self.exists(name):
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self._read(self.folders(name), self._schema(name))
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._now["tables"][name]["schema"])
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return a frame reading it back.
+    def _record(self, name: str, schema: StructType, key: list[str] | None, folders: list, sizes: list[int]) -> DataFrame:
+        self._now["tables"][name] = {"version": (self.version(name) or 0) + 1, "schema": schema.jsonValue(),
+                                     "key": key, "folders": folders, "sizes": sizes}
+        self._commit()
+        return self.read(name)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the table by ``df`` and return a frame that reads it back.
 
         Reading back cuts the lineage, so later steps never recompute the
         inputs of this table.
         """
-        current = self.version(name)
-        version = 1 if current is None else current + 1
-        target = f"{self.root}/{name}/v={version:06d}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        if partition_by:
-            return self.spark.read.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        folder = self._new_folder(name)
+        df.write.parquet(folder)
+        size = self._fs.getContentSummary(self._path_cls(folder)).getLength()
+        return self._record(name, df.schema, None, [folder], [size])
+
+    def merge(self, name: str, keys: DataFrame, key: list[str],
+              combine: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace the rows that share a bucket with one of ``keys``.
+
+        ``combine`` gets the stored rows of those buckets (None without a table)
+        and returns all that belong there now.  A table is bucketed once it is
+        larger than ``bucket_bytes``, and bucketed anew, in at least twice as
+        many, when its buckets have grown to twice that.
+        """
+        if not self.exists(name):
+            return self.write(name, combine(None))
+        table, schema = self._now["tables"][name], self._schema(name)
+        size, buckets = sum(table["sizes"]), len(table["folders"])
+        if buckets == 1 and size <= self.bucket_bytes:
+            return self.write(name, combine(self.read(name)))
+        bucket = lambda n: F.pmod(F.xxhash64(*[F.col(c).cast(schema[c].dataType) for c in key]), F.lit(n)).cast("int")
+        if table["key"] != key or size > 2 * buckets * self.bucket_bytes:
+            buckets = 1 << (-(-size // self.bucket_bytes) - 1).bit_length()
+            touched, folders, sizes = None, [None] * buckets, [0] * buckets
+            rows = combine(self.read(name))
+        else:
+            touched = {r[0] for r in keys.select(bucket(buckets).alias(BUCKET)).distinct().collect()}
+            if not touched:
+                return self.read(name)
+            folders, sizes = list(table["folders"]), list(table["sizes"])
+            rows = combine(self._read([folders[b] for b in sorted(touched) if folders[b]], schema))
+            for b in touched:
+                folders[b], sizes[b] = None, 0
+        folder = self._new_folder(name)
+        rows.withColumn(BUCKET, bucket(buckets)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        for status in self._fs.listStatus(self._path_cls(folder)):
+            label = status.getPath().getName()
+            if label.startswith(f"{BUCKET}="):
+                b = int(label.split("=")[1])
+                folders[b] = f"{folder}/{label}"
+                sizes[b] = self._fs.getContentSummary(status.getPath()).getLength()
+        return self._record(name, rows.schema, key, folders, sizes)
 
     def scratch(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a fresh folder under ``_work`` and read it back."""
-        target = f"{self.root}/_work/{uuid.uuid4().hex}"
-        df.write.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
-
-    def append(self, name: str, df: DataFrame, column: str, value: int) -> None:
-        """Append ``df`` as the partition ``column=value`` of an append-only table.
+        """Write ``df`` to a fresh folder and read it back; it is removed after the run."""
+        folder = self._new_folder("_work")
+        df.write.parquet(folder)
+        return self._read([folder], df.schema)
 
-        Each append is its own folder, committed by Spark's job commit, so a
-        failed append leaves nothing visible and readers prune by ``column``.
-        """
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{column}={value}")
+    # -- logs ------------------------------------------------------------------------
 
-    def last_partition(self, name: str, column: str) -> int | None:
-        """Largest committed ``column`` value of an append-only table."""
-        path = self._path_cls(f"{self.root}/{name}")
-        if not self._fs.exists(path):
-            return None
-        found = []
-        prefix = f"{column}="
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            if base.startswith(prefix) and base[len(prefix):].isdigit():
-                marker = self._path_cls(f"{self.root}/{name}/{base}/_SUCCESS")
-                if self._fs.exists(marker):
-                    found.append(int(base[len(prefix):]))
-        return max(found) if found else None
-
-    def read_appended(self, name: str) -> DataFrame | None:
-        if self.last_partition(name, "_load_id") is None:
+    def append(self, name: str, df: DataFrame, column: str, value: int) -> None:
+        """Add ``df`` to an append-only log, with ``value`` in ``column`` of all its rows."""
+        folder = self._new_folder(name)
+        rows = df.withColumn(column, F.lit(value).cast("long"))
+        rows.write.parquet(folder)
+        log = self._now["logs"].setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
+        log["folders"].append([value, folder])
+        self._commit()
+
+    def last_appended(self, name: str) -> int | None:
+        """The value of the newest rows of a log."""
+        log = self._now["logs"].get(name)
+        return max(value for value, _ in log["folders"]) if log else None
+
+    def read_appended(self, name: str, after: int | None = None) -> DataFrame | None:
+        """A log's rows, or only the folders of those with a value over ``after``."""
+        log = self._now["logs"].get(name)
+        if log is None:
             return None
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
-
-    # -- small driver-side state (cursor maps) ---------------------------------
+        folders = [folder for value, folder in log["folders"] if after is None or value > after]
+        return self._read(folders, StructType.fromJson(log["schema"]))
 
-    def _state_versions(self, name: str) -> list[int]:
-        path = self._path_cls(f"{self.root}/{name}")
-        if not self._fs.exists(path):
-            return []
-        found = []
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            if base.startswith("v=") and base.endswith(".json") and base[2:-5].isdigit():
-                found.append(int(base[2:-5]))
-        return sorted(found)
+    # -- small driver-side state (cursor maps) ------------------------------------------
 
     def read_state(self, name: str):
-        """The newest saved state object of ``name`` (None before the first save)."""
-        versions = self._state_versions(name)
-        if not versions:
-            return None
-        jvm = self.spark.sparkContext._jvm
-        stream = self._fs.open(self._path_cls(f"{self.root}/{name}/v={versions[-1]:06d}.json"))
-        try:
-            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        """The saved state object of ``name`` (None before the first save)."""
+        return copy.deepcopy(self._now["state"].get(name))
 
     def write_state(self, name: str, state) -> None:
-        """Save a small JSON state object as the next version of ``name``.
-
-        The file is written under a temporary name and renamed into place, so
-        readers see either the old or the new state, never a partial one.
-        """
-        versions = self._state_versions(name)
-        version = (versions[-1] if versions else 0) + 1
-        tmp = self._path_cls(f"{self.root}/{name}/.tmp-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, self._path_cls(f"{self.root}/{name}/v={version:06d}.json")):
-            raise RuntimeError(f"could not save state {name} version {version}")
+        """Save a small JSON state object with the tables, in the same snapshot."""
+        self._now["state"][name] = state
+        self._commit()

@@ -34,10 +34,8 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = Tr
 
 def _releasing(wh: Warehouse, body):
     def handler(batch: DataFrame, batch_id: int) -> None:
-        try:
+        with wh.one_run():
             body(batch)
-        finally:
-            wh.release()
     return handler
 
 
@@ -151,7 +149,7 @@ def _ingest(wh: Warehouse, batch: DataFrame, kinds: set[str]) -> None:
     if "deliveries" in kinds:
         rows = wh._materialize(_untag(batch, "deliveries"))
         if not rows.isEmpty():
-            load_id = (wh.store.last_partition(LANDINGS, LOAD_ID) or 0) + 1
+            load_id = (wh.store.last_appended(LANDINGS) or 0) + 1
             current = wh.store.read_appended(LANDINGS)
             if current is not None:
                 # Exact repeats share their fetch time, so only landings from

@@ -35,7 +35,7 @@ def full(spark):
     return wh
 
 
-@pytest.mark.parametrize("step", ["load_fact", "refresh_marts"])
+@pytest.mark.parametrize("step", ["load_fact", "load_marts"])
 def test_a_stopped_run_loses_nothing(spark, full, monkeypatch, step):
     world, wh = sources(spark), fresh(spark)
 
@@ -82,6 +82,7 @@ def test_jobs_see_late_corrected_and_removed_rows(spark, tmp_path):
 def test_streamed_ledger_follows_corrections(spark):
     world, wh = sources(spark), fresh(spark)
     streams.prepare_static(wh, world)
+    last = {}
 
     def micro_batch(orders=None, outbox=None, deliveries=None):
         given = {"orders": (orders, world.order_docs), "outbox": (outbox, world.bonus_outbox),
@@ -90,18 +91,22 @@ def test_streamed_ledger_follows_corrections(spark):
         streams._ingest(wh, batch, set(given))
         streams._refresh(wh, world, streamed_deliveries=True)
         wh.refresh_ledger_groups()
-        ledger = rows(wh.table("dm_courier_ledger"))
-        assert ledger == rows(marts.courier_ledger(wh.ledger_input()))
+        ledger = {r[1]: r for r in rows(wh.table("dm_courier_ledger"))}
+        now = {r[1]: r for r in rows(marts.courier_ledger(wh.ledger_input()))}
+        kept = {k: r for k, r in last.items() if k not in now}  # a courier-month without orders keeps its row
+        assert ledger == now | kept
         wh.release()
-        return {r[1]: r for r in ledger}
+        last.update(ledger)
+        return ledger
 
     assert micro_batch(deliveries=world.delivery_feed) == {}
-    assert set(micro_batch(orders=world.order_docs, outbox=world.bonus_outbox)) == {"c1", "c2", "c3"}
+    first = micro_batch(orders=world.order_docs, outbox=world.bonus_outbox)
+    assert set(first) == {"c1", "c2", "c3"}
     changed = world.delivery_feed.where("delivery_id = 'd3'")
     later = changed.withColumns({"courier_id": F.lit("c4"), "tip_sum": F.lit(D("7.00")).cast("decimal(14,2)"),
                                  "fetched_at": F.lit(T0 + dt.timedelta(days=1)).cast("timestamp_ntz")})
     found = micro_batch(deliveries=later)
-    assert set(found) == {"c1", "c3", "c4"} and D("7.00") in found["c4"]
+    assert set(found) == {"c1", "c2", "c3", "c4"} and D("7.00") in found["c4"] and found["c2"] == first["c2"]
     older = changed.withColumn("fetched_at", F.lit(T0 + dt.timedelta(hours=1)).cast("timestamp_ntz"))
     assert micro_batch(deliveries=older) == found
 
@@ -131,8 +136,8 @@ def events(spark, *payloads):
 def test_the_latest_event_counts_even_without_payments(spark):
     paid = '{"order_id": "o", "product_payments": [{"product_id": "p", "quantity": "2.0"}]}'
     assert dds.latest_bonus_payments(events(spark, paid)).count() == 1
-    empty = '{"order_id": "o", "product_payments": []}'
-    assert dds.latest_bonus_payments(events(spark, paid, empty)).count() == 0
+    for later in ('{"order_id": "o", "product_payments": []}', '{"order_id": "o"}'):
+        assert dds.latest_bonus_payments(events(spark, paid, later)).count() == 0
     assert [r.quantity for r in parse_bonus_transactions(events(spark, paid)).collect()] == [2]
 
 
