@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from provender import schemas
 from provender.functions.calendar import DEFAULT_START, format_cursor_ts
 from provender.operators.cursors import batch_with_ties, max_value
-from provender.operators.quality import QUARANTINE, rule_counts
+from provender.operators.quality import FAIL, QUARANTINE, rule_counts
 from provender.operators.upsert import conform
 from provender.operators.versions import latest_with_counts
-from provender.plans import checks, dds, marts, reports, staging
+from provender.plans import checks, constraints, dds, marts, reports, staging
 from provender.plans.warehouse import Warehouse
 from provender.session import new_run_folder
 from provender.sources.tables import SOURCE_NAMES, Sources, read_table
@@ -77,8 +77,23 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.run(sources, run_time(sources)).select(*LEDGER_COLUMNS)
 
 
+def guarded_full_load(spark: SparkSession, folder: str, mode: str = QUARANTINE) -> DataFrame:
+    """A full load that no row breaking a constraint gets through; returns the rejected rows.
+
+    One row (target, row_key, rule) per table, row and rule it broke.  In fail
+    mode the first of them stops the load.  A repeated key, natural or
+    surrogate, stops it in both modes.  A stopped load leaves no table behind.
+    """
+    sources = Sources.read(spark, folder)
+    wh = Warehouse(spark, new_run_folder(spark, "guarded"), mode=mode)
+    with wh.one_run():
+        wh.run(sources, run_time(sources))
+        checks.enforce_empty(repeated_keys(wh), "repeated keys")
+    return constraints.rejected_rows(wh.table("quarantine"))
+
+
 def stage_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """All eight staging loads from default cursors; rows loaded per staged table."""
+    """All nine staging loads from default cursors; rows loaded per staged table."""
     sources = Sources.read(spark, folder)
     return fresh_warehouse(spark, "staging").stage_all(sources, run_time(sources))
 
@@ -211,6 +226,13 @@ def dim_products(spark, folder):
     return _dds(spark, folder, "dm_products", schemas.DM_PRODUCTS.names)
 
 
+def restaurant_menu_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, prices and restaurants of each product over time."""
+    wh = loaded_warehouse(spark, folder)
+    with wh.one_run():
+        return wh.load_menu_history(read_table(spark, folder, "restaurant_docs"))
+
+
 def order_delivery_bridge(spark, folder):
     return _dds(spark, folder, "order_delivery_bridge", schemas.BRIDGE.names)
 
@@ -225,6 +247,14 @@ FACT_COLUMNS = ["order_key", "product_id", "count", "price", "total_sum", "bonus
                 "bonus_grant"]
 
 
+def order_amounts(wh: Warehouse) -> DataFrame:
+    """Every order with the number and exact total of its fact lines."""
+    totals = wh.table("fct_product_sales").groupBy("order_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_sum").cast("decimal(38,5)").alias("amount"))
+    return (wh.table("dm_orders").select("order_key", "order_status").join(totals, "order_key", "left")
+            .withColumn("lines", F.coalesce("lines", F.lit(0)).cast("long")))
+
+
 def fact_product_sales(spark, folder):
     return _dds(spark, folder, "fct_product_sales", FACT_COLUMNS)
 
@@ -288,7 +318,11 @@ def validate_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    wh = loaded_warehouse(spark, folder)
+    """Repeated natural keys and surrogate ids of the loaded tables; any of them is an error."""
+    return checks.enforce_empty(repeated_keys(loaded_warehouse(spark, folder)), "repeated keys")
+
+
+def repeated_keys(wh: Warehouse) -> DataFrame:
     t = wh.table
     return checks.unique_key_violations({
         "dm_users": (t("dm_users"), [["user_id"], ["id"]]),
@@ -354,6 +388,8 @@ def validate_required_columns(spark: SparkSession, folder: str, mode: str = QUAR
     """Null counts of the required columns; offending rows are set aside with
     a reason (or stop the load in fail mode)."""
     s = _sources(spark, folder)
+    if mode == FAIL:
+        checks.enforce_empty(checks.required_column_nulls(s).where("null_rows > 0"), "required columns")
     wh = loaded_warehouse(spark, folder)
     for table in checks.REQUIRED_COLUMNS:
         wh.set_aside(checks.rows_missing_required(getattr(s, table), table), table, mode)

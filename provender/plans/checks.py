@@ -200,3 +200,17 @@ reasons AS (
   FROM checked)
 SELECT id, event_ts, reason FROM reasons WHERE reason IS NOT NULL
 """
+
+# Reference SQL of the rows that a full load refuses, apart from ledger rows: a
+# loaded delivery has a rating and a tip in range, so its ledger row has too.
+REJECTED_ROWS_SQL = f"""
+WITH ranges AS ({VALIDATE_DELIVERY_RANGES_SQL}),
+events AS ({QUARANTINE_MALFORMED_EVENTS_SQL}),
+couriers AS (
+  SELECT * FROM courier_feed QUALIFY row_number() OVER (PARTITION BY _id ORDER BY fetched_at DESC) = 1)
+SELECT 'ranks' AS target, CAST(id AS VARCHAR) AS row_key, 'bonus_percent' AS rule FROM bonus_ranks WHERE bonus_percent < 0
+UNION SELECT 'ranks', CAST(id AS VARCHAR), 'min_payment_threshold' FROM bonus_ranks WHERE min_payment_threshold < 0
+UNION SELECT 'fct_product_sales', CAST(id AS VARCHAR), reason FROM events
+UNION SELECT 'dm_couriers', _id, 'name' FROM couriers WHERE name IS NULL
+UNION SELECT 'dm_deliveries', delivery_id, reason FROM ranges
+"""

@@ -30,7 +30,7 @@ from provender.operators.cursors import CursorStore, after, batch_stats, batch_w
 from provender.operators.quality import FAIL, QUARANTINE, DataQualityError, split_by_rules
 from provender.operators.upsert import changed_rows, upsert
 from provender.operators.versions import latest_per_key
-from provender.plans import dds, marts, staging
+from provender.plans import constraints, dds, history, marts, staging
 from provender.sources.tables import Sources
 from provender.store import TableStore
 
@@ -100,6 +100,8 @@ class Warehouse:
     def _merge(self, name: str, batch: DataFrame, key: list[str], update: list[str] | None = None,
                version: str | None = None, gone: DataFrame | None = None) -> DataFrame:
         """Upsert ``batch`` by ``key``, and remove the rows whose key is in ``gone`` but not in ``batch``."""
+        batch = constraints.guarded(name, batch, key[0])
+
         def combine(stored: DataFrame | None) -> DataFrame:
             if stored is not None and gone is not None:
                 stored = stored.join(gone.select(*key), key, "left_anti").select(*stored.columns)
@@ -247,14 +249,23 @@ class Warehouse:
             self.cursors.save(workflow, {cursor_name or cursor_column: top})
         return n
 
+    def _accepted_ranks(self, ranks: DataFrame) -> DataFrame:
+        """The ranks that keep every rule; the others go to quarantine."""
+        valid, rejected = split_by_rules(ranks, constraints.rank_rules())
+        self._quarantine(rejected.select(
+            F.lit("ranks").alias("source"), F.col("id").cast("string").alias("row_key"), "reason",
+            F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.to_json(F.struct(*ranks.columns)).alias("row")), "ranks")
+        return valid
+
     def stage_ranks(self, ranks: DataFrame) -> int:
-        return self._stage("ranks", staging.ranks_copy(ranks), ["id"], None, None)
+        return self._stage("ranks", self._accepted_ranks(staging.ranks_copy(ranks)), ["id"], None, None)
 
     def stage_ranks_by_id(self, ranks: DataFrame, limit: int = 1) -> DataFrame:
         """One keyset page of ranks past the id cursor; returns the page."""
         cursor = self.cursors.integer("stg.ranks_by_id", "id")
         page = self._materialize(staging.ranks_after(ranks, cursor, limit))
-        self._stage("ranks", page, ["id"], "id", "stg.ranks_by_id")
+        self._stage("ranks", self._accepted_ranks(page), ["id"], None, None)
+        self.cursors.save("stg.ranks_by_id", {"id": max_value(page, "id")})
         return page
 
     def stage_bonus_users(self, users: DataFrame) -> int:
@@ -300,7 +311,10 @@ class Warehouse:
         return n
 
     def stage_all(self, sources: Sources, as_of: dt.datetime | None = None) -> DataFrame:
-        """Run the eight staging loads once; report rows loaded per staged table."""
+        """Run the nine staging loads once; report rows loaded per staged table.
+
+        Both rank loads, the full copy and the page past the id cursor, write one table.
+        """
         if as_of is None:
             as_of = max_value(sources.delivery_feed, "fetched_at") or DEFAULT_START
         counts = [
@@ -313,6 +327,7 @@ class Warehouse:
             ("couriers", self.stage_couriers(sources.courier_feed)),
             ("deliveries", self.stage_deliveries(sources.delivery_feed, as_of)),
         ]
+        self.stage_ranks_by_id(sources.bonus_ranks)
         return self.spark.createDataFrame(counts, "staged_table string, rows_loaded bigint")
 
     def staged(self, kind: str) -> DataFrame:
@@ -457,6 +472,23 @@ class Warehouse:
         self._merge("dm_products", dds.product_rows(versions), ["product_id"], version="active_from")
         self.cursors.save("dds.products", {"update_ts": top})
 
+    def load_menu_history(self, restaurant_docs: DataFrame) -> DataFrame:
+        """Add menu versions past the cursor to the products' history; a changed product's open range ends."""
+        name = "menu_history"
+        cursor = self.cursors.timestamp("dds.menu_history", "update_ts")
+        versions = self._materialize(after(restaurant_docs, "update_ts", cursor).select("_id", "menu", "update_ts"))
+        top = max_value(versions, "update_ts")
+        if top is None and self.has(name):
+            return self.store.read(name)
+        seen, stored = history.menu_sightings(versions), None
+        if self.has(name):
+            stored = self._materialize(self.store.read(name).join(seen, "product_id", "left_semi"))
+            seen = seen.unionByName(stored.drop("active_to"))
+        rows = self._materialize(history.value_ranges(seen))
+        self._merge(name, rows, history.HISTORY_KEY, gone=stored)
+        self.cursors.save("dds.menu_history", {"update_ts": top})
+        return self.store.read(name)
+
     def load_orders(self) -> None:
         """Resolve changed and pending orders, and those whose delivery changed."""
         staged = self.staged("orders")
@@ -513,9 +545,9 @@ class Warehouse:
             written_orders = self.table("dm_orders").select("order_key")
         else:
             written_orders = self.changed_orders("dds.fct").select("order_key")
-        bonus = (outbox.where(F.col("event_type") == "bonus_transaction")
-                 .where(F.col("event_ts") > ts_literal(DEFAULT_START)))
-        new_events = self._materialize(after(bonus, LOAD_ID, event_cursor))
+        transactions = outbox.where(F.col("event_type") == "bonus_transaction")
+        bonus = transactions.where(F.col("event_ts") > ts_literal(DEFAULT_START))
+        new_events = self._materialize(after(transactions, LOAD_ID, event_cursor))
         event_top = max_value(new_events, LOAD_ID)
         if event_top is not None:
             reason = malformed_event_reason(new_events)
