@@ -22,9 +22,9 @@ from provender.operators.cursors import batch_with_ties, max_value
 from provender.operators.quality import FAIL, QUARANTINE, rule_counts
 from provender.operators.upsert import conform
 from provender.operators.versions import latest_with_counts
-from provender.plans import checks, constraints, dds, marts, reports, staging
+from provender.plans import checks, constraints, dds, loyalty, marts, payouts, reports, staging
 from provender.plans.warehouse import Warehouse
-from provender.session import new_run_folder
+from provender.session import checkpoint_root, new_run_folder
 from provender.sources.tables import SOURCE_NAMES, Sources, read_table
 
 _LOADED: dict[tuple[str, str], tuple[Warehouse, int | None]] = {}
@@ -297,6 +297,19 @@ def restaurant_settlement(spark, folder):
     return _dds(spark, folder, "dm_settlement_report", schemas.SETTLEMENT.names)
 
 
+def payout_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payout of both marts, written and numbered in report order."""
+    return payouts.write_register(courier_ledger(spark, folder), restaurant_settlement(spark, folder),
+                                  new_run_folder(spark, "payout-register"))
+
+
+def loyalty_rank_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bonus account: spending on closed orders, the rank it earns and the rank on record."""
+    checkpoint_root(spark)
+    raw = Sources.read(spark, folder)
+    return loyalty.rank_review(raw.bonus_ranks, raw.bonus_users, raw.bonus_outbox, raw.order_docs)
+
+
 def ledger_method_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Payout per courier-month under the line ledger and the per-order ledger."""
     return marts.ledger_method_gap(loaded_warehouse(spark, folder).ledger_input())
