@@ -50,16 +50,20 @@ def outbox_after(outbox: DataFrame, cursor: int) -> DataFrame:
 
 
 def stage_documents(docs: DataFrame, cursor=None, key: str = "_id",
-                    version: str = "update_ts") -> DataFrame:
+                    version: str = "update_ts", text: str | None = None) -> DataFrame:
     """Changed documents as envelopes: newest version per key after the cursor.
 
     Rows equal in key and version are copies, so the reduction is exact.
     The envelope's ``object_value`` is the whole version as JSON text; the
-    typed row rides along in ``doc``.
+    typed row rides along in ``doc``.  Where the documents came as text, ``text``
+    names its column, which is taken as it is.
     """
     changed = after(docs, version, cursor)
     newest = latest_per_key(changed, [key], [version])
-    return envelope(newest, key, F.col(version))
+    if text is None:
+        return envelope(newest, key, F.col(version))
+    return newest.select(F.col(key).alias("object_id"), F.col(text).alias("object_value"), F.col(version).alias("update_ts"),
+                         F.struct(*[c for c in newest.columns if c != text]).alias("doc"))
 
 
 def stage_couriers(feed: DataFrame) -> DataFrame:

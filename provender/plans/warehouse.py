@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from provender.operators.quality import FAIL, QUARANTINE, DataQualityError, spli
 from provender.operators.upsert import changed_rows, upsert
 from provender.operators.versions import latest_per_key
 from provender.plans import constraints, dds, history, marts, staging
+from provender.sources.documents import read_document_export
 from provender.sources.tables import Sources
 from provender.store import TableStore
 
@@ -57,6 +59,8 @@ LOAD_ID = "_load_id"
 
 # Landed courier API rows of a stream, stamped with LOAD_ID.
 LANDINGS = "stg_landings"
+EXPORTED = {"users": schemas.USER_DOC, "restaurants": schemas.RESTAURANT_DOC, "orders": schemas.ORDER_DOC}
+EXPORT_TEXT = "_text"  # the JSON text of exported documents
 # Dates of every final order version staged, also those a newer version replaced.
 ORDER_DATES = "stg_order_dates"
 # The newest landing of each delivery that has no row of its own: it breaks a rule
@@ -276,7 +280,7 @@ class Warehouse:
         return self._stage("outbox", staging.outbox_after(outbox, cursor), ["id"], "id", "stg.outbox")
 
     def stage_documents(self, kind: str, docs: DataFrame, limit: int | None = None,
-                        use_cursor: bool = True) -> int:
+                        use_cursor: bool = True, text: str | None = None) -> int:
         """Stage changed ``users``, ``restaurants`` or ``orders`` documents.
 
         With ``limit``, only the oldest changes up to that many rows are taken
@@ -297,9 +301,22 @@ class Warehouse:
             if not dates.isEmpty():
                 self.store.append(ORDER_DATES, dates.distinct(), LOAD_ID,
                                   (self.store.last_appended(ORDER_DATES) or 0) + 1)
-        return self._stage(kind, staging.stage_documents(rows), ["object_id"], "update_ts",
+        return self._stage(kind, staging.stage_documents(rows, text=text), ["object_id"], "update_ts",
                            workflow, version="update_ts")
 
+    def stage_exports(self, folders: dict[str, str]) -> DataFrame:
+        """Stage export files of ``users``, ``restaurants`` and ``orders``, given by folder.
+
+        Returns the envelopes of all of them with their ``collection``.  Later
+        layers load from them as from any staged documents.
+        """
+        for kind, folder in folders.items():
+            docs = read_document_export(self.spark, folder, EXPORTED[kind], text=EXPORT_TEXT)
+            self.stage_documents(kind, docs, text=EXPORT_TEXT)
+        staged = [self.staged(kind).select(F.lit(kind).alias("collection"), "object_id", "update_ts", "object_value")
+                  for kind in folders]
+        return reduce(DataFrame.unionByName, staged)
+
     def stage_couriers(self, feed: DataFrame) -> int:
         return self._stage("couriers", staging.stage_couriers(feed), ["object_id"], "update_ts",
                            "stg.couriers", version="update_ts")

@@ -4,13 +4,16 @@ Each stream hands its micro-batches to ``foreachBatch``, which runs the same
 batch operators as the scheduled loads (keyed upserts, cursors, pending
 rows).  The checkpoint records which input offsets were taken; a micro-batch
 replayed after a failure, or by a new checkpoint, changes nothing that it has
-written before, and completes what it hadn't.  Nothing is held in streaming
-state: the warehouse tables are the state.
+written before, and completes what it hadn't.  The warehouse tables are the
+state; only ``merge_late_landings`` also keeps keys in Spark's streaming state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -102,6 +105,61 @@ def merge_delivery_landings(feed: DataFrame, wh: Warehouse, checkpoint: str,
     return _start(feed, _releasing(wh, body), checkpoint, **trigger)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, where it may outgrow the memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def merge_late_landings(feed: DataFrame, wh: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep one current row per delivery from landings in any order.
+
+    The landing fetched last gives the values, nulls included, whenever it
+    arrives.  ``landings`` counts each fetch of a delivery once: the streaming
+    state remembers every (delivery_id, fetched_at) without a time limit, so
+    neither a late landing nor a late repeat is mistaken.  The number of the last
+    micro-batch is saved with the table, so a replayed one isn't counted twice.
+    That number belongs to one checkpoint; another one raises ``ValueError``.
+    """
+    table = "delivery_landings"
+    values = [c for c in schemas.DELIVERY.names if c != "delivery_id"]
+    saved = wh.store.read_state(table)
+    if saved and saved["checkpoint"] != checkpoint:
+        raise ValueError(f"{table} continues the checkpoint {saved['checkpoint']}")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("delivery_id")
+                .agg(F.max_by(F.struct(*values), "last_fetched_at").alias("row"),
+                     F.max("last_fetched_at").alias("last_fetched_at"), F.sum("landings").alias("landings"))
+                .select("delivery_id", "row.*", "last_fetched_at", "landings"))
+
+    def handler(batch: DataFrame, number: int) -> None:
+        with wh.one_run():
+            fresh = wh._materialize(newest(batch.select(
+                "delivery_id", *values, F.col("fetched_at").alias("last_fetched_at"), F.lit(1).alias("landings"))))
+            fresh.count()  # a replayed batch must run too, or Spark wouldn't save its state
+            done = wh.store.read_state(table)
+            if done and number <= done["batch"]:
+                return
+            wh.store.merge(table, fresh.select("delivery_id"), ["delivery_id"],
+                           lambda stored: fresh if stored is None else newest(stored.unionByName(fresh)))
+            wh.store.write_state(table, {"checkpoint": checkpoint, "batch": number})
+    with _state_on_disk(wh.spark):
+        return _start(feed.dropDuplicates(["delivery_id", "fetched_at"]), handler, checkpoint, **trigger)
+
+
 def maintain_user_dimension(users: DataFrame, wh: Warehouse, checkpoint: str,
                             **trigger) -> StreamingQuery:
     """Stage user versions and upsert dm_users; ids are hashes of the user

@@ -27,6 +27,35 @@ def test_document_export_unwraps_ids_and_dates(spark, tmp_path):
     assert rows["u2"]["name"] is None
 
 
+def test_staged_exports_keep_all_but_the_wrappers(spark, tmp_path):
+    # Made-up documents: quotes in ids, wrappers at several depths, within text and in fields without a schema.
+    quoted = 'a"b\\c'
+    date = lambda text: {"$date": text}
+    said = 'he wrote {"$oid": "x"}'
+    user = {"_id": {"$oid": quoted}, "name": said, "login": None, "extra": [{"deep": [{"$oid": "e1"}, 1.50, date("2022-06-01T10:00:00Z")]}],
+            "update_ts": date("2022-06-01T10:00:00.123456Z")}
+    older = {"_id": {"$oid": quoted}, "name": "old", "update_ts": date("2022-06-01T10:00:00.123455Z")}
+    too_old = {"_id": {"$oid": "u0"}, "name": "early", "update_ts": date("2022-01-01T00:00:00.000000Z")}
+    order = {"_id": {"$oid": "o1"}, "date": date("2022-06-02T00:00:00.5Z"), "final_status": "CLOSED", "restaurant": {"id": {"$oid": "r1"}},
+             "user": {"id": {"$oid": quoted}}, "order_items": [{"id": {"$oid": "p1"}, "name": "Плов", "quantity": 2, "price": 10.25}],
+             "statuses": [{"status": "OPEN", "dttm": date("2022-06-02T00:00:01Z")}], "update_ts": date("2022-06-03T00:00:00Z")}
+    for name, docs in (("users", [user, older, too_old]), ("orders", [order])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.json").write_text("".join(json.dumps(d, ensure_ascii=False) + "\n" for d in docs), encoding="utf-8")
+    wh = Warehouse(spark, new_run_folder(spark, "exports"))
+    rows = {r.object_id: r for r in wh.stage_exports({k: str(tmp_path / k) for k in ("users", "orders")}).collect()}
+    assert set(rows) == {quoted, "o1"}
+    assert rows[quoted].update_ts == dt.datetime(2022, 6, 1, 10, 0, 0, 123456)
+    assert json.loads(rows[quoted].object_value) == {
+        "_id": quoted, "name": said, "login": None, "extra": [{"deep": ["e1", 1.5, "2022-06-01 10:00:00"]}], "update_ts": "2022-06-01 10:00:00"}
+    value = json.loads(rows["o1"].object_value)
+    assert value == order | {"_id": "o1", "date": "2022-06-02 00:00:00", "restaurant": {"id": "r1"}, "user": {"id": quoted},
+                             "order_items": [order["order_items"][0] | {"id": "p1"}],
+                             "statuses": [{"status": "OPEN", "dttm": "2022-06-02 00:00:01"}], "update_ts": "2022-06-03 00:00:00"}
+    doc = wh.staged("orders").collect()[0].doc
+    assert (doc.user.id, doc.order_items[0].id, doc.date) == (quoted, "p1", dt.datetime(2022, 6, 2, 0, 0, 0, 500000))
+
+
 def test_keyset_pages_cover_every_row_once(spark):
     df = spark.range(1, 12).withColumnRenamed("id", "k")
     seen, cursor = [], -1
@@ -80,6 +109,41 @@ def test_paged_api_failure_fails_the_scan(spark):
                             limit=50, readers=2, headers={"X-API-KEY": "made-up-key"}).collect()
 
 
+class WholeList:
+    """Answers with made-up couriers and notes each request in a file of its own."""
+
+    def __init__(self, folder, answer):
+        self.folder, self.answer = folder, answer
+
+    def __call__(self, url, params, headers):
+        import uuid
+        assert "limit" not in params and "offset" not in params
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w"):
+            pass
+        if self.answer is None:
+            raise rest.ApiError("HTTP 500")
+        return self.answer
+
+
+def test_unpaged_api_gets_one_request(spark, tmp_path):
+    from pyspark import cloudpickle
+    import sys
+    import pytest
+    cloudpickle.register_pickle_by_value(rest)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    couriers = [(f"c{i}", None if i == 7 else f" Ж{i} ") for i in range(120)]
+    for name, rows in (("full", couriers), ("empty", [])):
+        asked = tmp_path / name
+        asked.mkdir()
+        api = WholeList(str(asked), [{"_id": k, "name": v} for k, v in rows])
+        df = rest.read_unpaged_api(spark, "_id string, name string", str(tmp_path / f"landed-{name}"), api)
+        assert sorted(map(tuple, df.collect())) == sorted(rows)
+        assert df.count() == len(rows)
+        assert len(list(asked.iterdir())) == 1
+    with pytest.raises(Exception, match="HTTP 500"):
+        rest.read_unpaged_api(spark, "_id string, name string", str(tmp_path / "failed"), WholeList(str(tmp_path), None))
+
+
 def test_user_defined_incremental_load(spark):
     wh = Warehouse(spark, new_run_folder(spark, "custom"))
     src = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
