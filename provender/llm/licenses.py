@@ -32,7 +32,15 @@ NOTICES = (
     Notice("apache-2", "apache license version 2", 2, ("2",)),
     Notice("cc-by-nc", "cc by nc"),
     Notice("gpl", "gnu general public license", 2, ("gnu",)),
+    Notice("gpl-2", "gnu general public license version 2", 2, ("gnu", "2")),
+    Notice("gpl-3", "gnu general public license version 3", 2, ("gnu", "3")),
+    Notice("lgpl", "gnu lesser general public license", 2, ("gnu",)),
+    Notice("agpl", "gnu affero general public license", 2, ("gnu",)),
     Notice("mpl", "mozilla public license", 2),
+    Notice("epl", "eclipse public license", 2),
+    Notice("boost", "boost software license", 2),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 4),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", 4),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
 )
 
@@ -69,8 +77,7 @@ class Matcher:
         notice, size = self.notice, self.notice.phrase.count(" ")
         seen, number, at = 0, -1, words.find(self.whole)
         while at >= 0:
-            number += words.count(b" ", seen, at + 1)
-            seen = at + 1
+            number, seen = number + words.count(b" ", seen, at + 1), at + 1
             yield Place(notice.label, notice.phrase, number, number + size, 0, notice.phrase)
             at = words.find(self.whole, at + 1)
         spans = set()
@@ -88,7 +95,9 @@ class Matcher:
                     start = words.find(b" " + match[0].encode() + b" ", low)
                     if start >= 0 and start not in spans:
                         spans.add(start)
-                        number = words.count(b" ", 0, start + 1) - 1
+                        # Count only from the last place, which may lie just behind this one.
+                        number += words.count(b" ", seen, start + 1) - words.count(b" ", start + 1, seen)
+                        seen = start + 1
                         yield Place(notice.label, notice.phrase, number, number + match[0].count(" "),
                                     sum(match.fuzzy_counts), match[0])
 
