@@ -230,11 +230,11 @@ def restaurant_menu_history(spark: SparkSession, folder: str) -> DataFrame:
     """Names, prices and restaurants of each product over time."""
     wh = loaded_warehouse(spark, folder)
     with wh.one_run():
-        return wh.load_menu_history(read_table(spark, folder, "restaurant_docs"))
+        return wh.load_menu_history()
 
 
 def order_delivery_bridge(spark, folder):
-    return _dds(spark, folder, "order_delivery_bridge", schemas.BRIDGE.names)
+    return _dds(spark, folder, "order_delivery_bridge", ["order_id", "delivery_id", "delivery_count"])
 
 
 def dim_orders(spark, folder):

@@ -4,9 +4,9 @@ Every function is pure.  Builds that resolve references return the matched
 rows and, separately, the rows held back because a referenced dimension row
 has not arrived yet (``pending``), so nothing is dropped silently.
 
-Surrogate ids are hashes of natural keys (see ``operators.keys``), so a
-reference is resolved by a join that proves the parent exists and the id is
-recomputed, not looked up.
+A reference is resolved by a join on the parent's natural key, which proves that
+the parent exists and brings its surrogate id.  Ids of instants are computed:
+their hash is one to one.
 """
 
 from __future__ import annotations
@@ -112,11 +112,11 @@ def delivery_rows(latest: DataFrame, couriers: DataFrame) -> tuple[DataFrame, Da
                    .select(F.lit("delivery").alias("source"), F.col("delivery_id").alias("row_key"),
                            "reason", F.col("fetched_at").alias("arrived_at"),
                            F.to_json(F.struct("rate", "tip_sum")).alias("row")))
-    known = couriers.select(F.col("courier_id").alias("courier_key"), F.lit(True).alias("_known"))
+    known = couriers.select(F.col("courier_id").alias("courier_key"), F.col("id").alias("_known"))
     joined = valid.join(known, valid["courier_id"] == known["courier_key"], "left")
-    rows = (joined.where(F.col("_known"))
+    rows = (joined.where(F.col("_known").isNotNull())
             .select(hash_key("delivery_id").alias("id"), "delivery_id",
-                    F.col("courier_key"), hash_key("courier_key").alias("courier_id"),
+                    F.col("courier_key"), F.col("_known").alias("courier_id"),
                     "address", "delivery_ts", "rate", "tip_sum",
                     F.col("order_id").alias("order_key"),
                     hash_key("delivery_ts").alias("timestamp_id"), "fetched_at"))
@@ -130,12 +130,13 @@ def bridge_rows(deliveries: DataFrame) -> DataFrame:
     """One delivery per order: the greatest delivery_id, and how many it has."""
     return (deliveries.groupBy(F.col("order_key").alias("order_id"))
             .agg(F.max("delivery_id").alias("delivery_id"),
-                 F.count_distinct("delivery_id").alias("delivery_count")))
+                 F.count_distinct("delivery_id").alias("delivery_count"),
+                 F.max_by("id", "delivery_id").alias("delivery_sk")))
 
 
 # -- products ----------------------------------------------------------------
 
-def product_rows(restaurant_versions: DataFrame) -> DataFrame:
+def product_rows(restaurant_versions: DataFrame, restaurants: DataFrame) -> DataFrame:
     """dm_products rows from every restaurant version's menu.
 
     Each product keeps the element of the latest version listing it (ties:
@@ -151,10 +152,11 @@ def product_rows(restaurant_versions: DataFrame) -> DataFrame:
                          F.col("item.price").alias("product_price"))
     latest = latest_per_key(items.where(F.col("product_id").isNotNull()), ["product_id"],
                             ["update_ts", "restaurant_key", "pos"])
-    return latest.select(hash_key("product_id").alias("id"), "product_id", "product_name",
-                         "product_price", F.col("update_ts").alias("active_from"),
-                         ts_literal(OPEN_END).alias("active_to"), "restaurant_key",
-                         hash_key("restaurant_key").alias("restaurant_id"))
+    parents = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
+    return (latest.join(parents, "restaurant_key")
+            .select(hash_key("product_id").alias("id"), "product_id", "product_name",
+                    "product_price", F.col("update_ts").alias("active_from"),
+                    ts_literal(OPEN_END).alias("active_to"), "restaurant_key", "restaurant_id"))
 
 
 # -- orders ------------------------------------------------------------------
@@ -173,11 +175,11 @@ def order_rows(orders: DataFrame, restaurants: DataFrame, users: DataFrame,
                       F.col("doc.user.id").alias("user_key"),
                       F.col("doc.date").alias("order_ts"),
                       F.col("update_ts"))
-    r = restaurants.select(F.col("restaurant_id").alias("_r"), F.lit(True).alias("_has_r"))
-    u = users.select(F.col("user_id").alias("_u"), F.lit(True).alias("_has_u"))
+    r = restaurants.select(F.col("restaurant_id").alias("_r"), F.col("id").alias("_has_r"))
+    u = users.select(F.col("user_id").alias("_u"), F.col("id").alias("_has_u"))
     t = timestamps.select(F.col("ts").alias("_t"), F.lit(True).alias("_has_t"))
     b = bridge.select(F.col("order_id").alias("_b"), F.col("delivery_id").alias("delivery_key"),
-                      F.lit(True).alias("_has_b"))
+                      F.col("delivery_sk").alias("_has_b"))
     joined = (o.join(r, o["restaurant_key"] == r["_r"], "left")
               .join(u, o["user_key"] == u["_u"], "left")
               .join(t, o["order_ts"] == t["_t"], "left")
@@ -187,8 +189,8 @@ def order_rows(orders: DataFrame, restaurants: DataFrame, users: DataFrame,
     rows = joined.where(ok).select(
         hash_key("order_key").alias("id"), "order_key", "order_status", "restaurant_key",
         "user_key", "order_ts", "delivery_key",
-        hash_key("restaurant_key").alias("restaurant_id"), hash_key("user_key").alias("user_id"),
-        hash_key("order_ts").alias("timestamp_id"), hash_key("delivery_key").alias("delivery_id"),
+        F.col("_has_r").alias("restaurant_id"), F.col("_has_u").alias("user_id"),
+        hash_key("order_ts").alias("timestamp_id"), F.col("_has_b").alias("delivery_id"),
         "update_ts")
     reasons = F.filter(F.array(
         F.when(F.col("_has_r").isNull(), F.lit("restaurant")),
@@ -248,7 +250,7 @@ def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame,
     in dm_products ('product') or a matching bonus payment ('bonus').
     """
     o = orders.select("order_key", F.col("id").alias("order_sk"), F.col("update_ts"))
-    p = products.select(F.col("product_id").alias("_p"), F.lit(True).alias("_has_p"))
+    p = products.select(F.col("product_id").alias("_p"), F.col("id").alias("_has_p"))
     pay = payments.select(F.col("order_id").alias("_po"), F.col("product_id").alias("_pp"),
                           "bonus_payment", "bonus_grant", F.lit(True).alias("_has_pay"))
     joined = (lines.join(o, "order_key")
@@ -259,7 +261,7 @@ def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame,
     rows = joined.where(ok).select(
         "order_key", "product_id", "count", "price",
         (F.col("count") * F.col("price")).cast("decimal(19,5)").alias("total_sum"),
-        "bonus_payment", "bonus_grant", "order_sk", hash_key("product_id").alias("product_sk"))
+        "bonus_payment", "bonus_grant", "order_sk", F.col("_has_p").alias("product_sk"))
     pending = joined.where(~ok).select(
         F.lit("order_line").alias("source"),
         F.concat_ws("/", "order_key", "product_id").alias("row_key"),

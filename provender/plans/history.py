@@ -27,10 +27,7 @@ def menu_sightings(restaurant_versions: DataFrame) -> DataFrame:
 
 
 def value_ranges(sightings: DataFrame) -> DataFrame:
-    """One row for each unbroken run of equal values of a product, until the next run starts.
-
-    The ranges of earlier loads may be given as sightings again; they stay as they are.
-    """
+    """One row for each unbroken run of equal values of a product, until the next run starts."""
     in_time = Window.partitionBy("product_id").orderBy("active_from")
     values = F.struct(*VALUES)
     starts = sightings.withColumn("before", F.lag(values).over(in_time)).where(~values.eqNullSafe(F.col("before")))

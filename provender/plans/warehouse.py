@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from provender import schemas
 from provender.functions.calendar import DEFAULT_START, parse_cursor_ts, ts_literal
 from provender.functions.documents import malformed_event_reason
+from provender.operators import keys as surrogates
 from provender.operators.cursors import CursorStore, after, batch_stats, batch_with_ties, max_value
 from provender.operators.quality import FAIL, QUARANTINE, DataQualityError, split_by_rules
 from provender.operators.upsert import changed_rows, upsert
@@ -63,6 +64,10 @@ EXPORTED = {"users": schemas.USER_DOC, "restaurants": schemas.RESTAURANT_DOC, "o
 EXPORT_TEXT = "_text"  # the JSON text of exported documents
 # Dates of every final order version staged, also those a newer version replaced.
 ORDER_DATES = "stg_order_dates"
+# The menus of all restaurant versions staged.
+MENUS = "stg_menus"
+# Tables whose ``id`` stands for a natural key.  Instants aren't among them: their hash is one to one.
+WITH_SURROGATES = ("dm_users", "dm_restaurants", "dm_couriers", "dm_deliveries", "dm_products", "dm_orders")
 # The newest landing of each delivery that has no row of its own: it breaks a rule
 # or its courier is unknown.  An older landing that arrives late must not bring it back.
 LEFT_OUT = "left_out_deliveries"
@@ -103,13 +108,19 @@ class Warehouse:
 
     def _merge(self, name: str, batch: DataFrame, key: list[str], update: list[str] | None = None,
                version: str | None = None, gone: DataFrame | None = None) -> DataFrame:
-        """Upsert ``batch`` by ``key``, and remove the rows whose key is in ``gone`` but not in ``batch``."""
+        """Upsert ``batch`` by ``key``, and remove the rows whose key is in ``gone`` but not in ``batch``.
+
+        A stored row keeps its surrogate id.
+        """
         batch = constraints.guarded(name, batch, key[0])
+        if name in WITH_SURROGATES:
+            update = update or [c for c in batch.columns if c not in (*key, "id")]
 
         def combine(stored: DataFrame | None) -> DataFrame:
+            rows = surrogates.apart(batch, stored, key) if name in WITH_SURROGATES else batch
             if stored is not None and gone is not None:
                 stored = stored.join(gone.select(*key), key, "left_anti").select(*stored.columns)
-            return upsert(stored, batch, key, update, version)
+            return upsert(stored, rows, key, update, version)
         keys = batch.select(*key) if gone is None else batch.select(*key).unionByName(gone.select(*key))
         return self.store.merge(name, keys, key, combine)
 
@@ -301,6 +312,10 @@ class Warehouse:
             if not dates.isEmpty():
                 self.store.append(ORDER_DATES, dates.distinct(), LOAD_ID,
                                   (self.store.last_appended(ORDER_DATES) or 0) + 1)
+        if kind == "restaurants":
+            menus = rows.select("_id", "menu", "update_ts")
+            if not menus.isEmpty():
+                self.store.append(MENUS, menus, LOAD_ID, (self.store.last_appended(MENUS) or 0) + 1)
         return self._stage(kind, staging.stage_documents(rows, text=text), ["object_id"], "update_ts",
                            workflow, version="update_ts")
 
@@ -437,7 +452,8 @@ class Warehouse:
             return
         rows, rejected = dds.courier_rows(batch)
         self._quarantine(rejected, "couriers")
-        self._merge("dm_couriers", rows, ["courier_id"], ["courier_name"])
+        self._merge("dm_couriers", rows, ["courier_id"], ["courier_name"],
+                    gone=rejected.select(F.col("row_key").alias("courier_id")))
         self.cursors.save("dds.couriers", {LOAD_ID: top})
 
     def load_deliveries(self, landings: DataFrame, landing_column: str = "fetched_at") -> None:
@@ -450,8 +466,13 @@ class Warehouse:
         batch, top = self._new_landings(landings, "dds.deliveries", landing_column)
         if top is None and same_couriers:
             return
-        retry = landings.join(self.pending_keys("delivery", "courier")
-                              .withColumnRenamed("row_key", "delivery_id"), "delivery_id", "left_semi")
+        again = self.pending_keys("delivery", "courier").toDF("delivery_id")
+        if self.has("dm_deliveries") and not same_couriers:
+            # Deliveries whose courier was taken out wait for them again.
+            known = self.table("dm_couriers").select(F.col("courier_id").alias("courier_key"))
+            again = again.unionByName(self.table("dm_deliveries").join(known, "courier_key", "left_anti")
+                                      .select("delivery_id"))
+        retry = landings.join(again, "delivery_id", "left_semi")
         candidates = batch.unionByName(retry, allowMissingColumns=True) if top is not None else retry
         candidates = candidates.select(*[c for c in landings.columns if c != LOAD_ID])
         latest = latest_per_key(candidates, ["delivery_id"], ["fetched_at"])
@@ -478,32 +499,43 @@ class Warehouse:
                         gone=touched.withColumnRenamed("order_key", "order_id"))
         self.cursors.save("dds.deliveries", {landing_column: top, **self._versions(["dm_couriers"])})
 
-    def load_products(self, restaurant_docs: DataFrame) -> None:
-        """Every restaurant version past the cursor, as if each were its own run."""
-        cursor = self.cursors.timestamp("dds.products", "update_ts")
-        versions = self._materialize(after(restaurant_docs, "update_ts", cursor)
-                                     .select("_id", "menu", "update_ts"))
-        top = max_value(versions, "update_ts")
-        if top is None:
+    def _new_menus(self, workflow: str) -> DataFrame | None:
+        """Menus staged after the workflow's last load, also those of late versions (None without any)."""
+        cursor = self.cursors.integer(workflow, LOAD_ID, 0)
+        if (self.store.last_appended(MENUS) or 0) <= cursor:
+            return None
+        return self.store.read_appended(MENUS, cursor)
+
+    def load_products(self) -> None:
+        """Every restaurant version staged since the last load, as if each were its own run."""
+        versions = self._new_menus("dds.products")
+        if versions is None:
             return
-        self._merge("dm_products", dds.product_rows(versions), ["product_id"], version="active_from")
-        self.cursors.save("dds.products", {"update_ts": top})
+        rows = self._materialize(dds.product_rows(versions, self.table("dm_restaurants")))
+        self._merge("dm_products", rows, ["product_id"], version="active_from")
+        self.cursors.save("dds.products", {LOAD_ID: self.store.last_appended(MENUS)})
 
-    def load_menu_history(self, restaurant_docs: DataFrame) -> DataFrame:
-        """Add menu versions past the cursor to the products' history; a changed product's open range ends."""
+    def load_menu_history(self) -> DataFrame:
+        """Bring the products' history up to the menus staged, and return it.
+
+        The ranges of every product in a new menu are built afresh from all of its
+        menus, since a version that arrives late can split a range.
+        """
         name = "menu_history"
-        cursor = self.cursors.timestamp("dds.menu_history", "update_ts")
-        versions = self._materialize(after(restaurant_docs, "update_ts", cursor).select("_id", "menu", "update_ts"))
-        top = max_value(versions, "update_ts")
-        if top is None and self.has(name):
+        versions = self._new_menus("dds.menu_history")
+        if versions is None and self.has(name):
             return self.store.read(name)
-        seen, stored = history.menu_sightings(versions), None
+        menus = self.store.read_appended(MENUS)
+        if menus is None:
+            menus = self.spark.createDataFrame([], schemas.RESTAURANT_DOC)
+        seen, stored = history.menu_sightings(menus), None
         if self.has(name):
-            stored = self._materialize(self.store.read(name).join(seen, "product_id", "left_semi"))
-            seen = seen.unionByName(stored.drop("active_to"))
+            products = self._materialize(history.menu_sightings(versions).select("product_id").distinct())
+            seen = seen.join(products, "product_id", "left_semi")
+            stored = self._materialize(self.store.read(name).join(products, "product_id", "left_semi"))
         rows = self._materialize(history.value_ranges(seen))
         self._merge(name, rows, history.HISTORY_KEY, gone=stored)
-        self.cursors.save("dds.menu_history", {"update_ts": top})
+        self.cursors.save("dds.menu_history", {LOAD_ID: self.store.last_appended(MENUS)})
         return self.store.read(name)
 
     def load_orders(self) -> None:
@@ -537,7 +569,7 @@ class Warehouse:
             # An order that lost its delivery, or another row it refers to, waits again.
             gone = self._materialize(self.table("dm_orders").select("order_key").join(
                 pending.select(F.col("row_key").alias("order_key")), "order_key", "left_semi"))
-            rows = self._materialize(changed_rows(self.table("dm_orders"), rows, ["order_key"]))
+            rows = self._materialize(changed_rows(self.table("dm_orders").drop("id"), rows, ["order_key"]))
             changes = self._materialize(rows.select("order_key").unionByName(gone))
             if not changes.isEmpty():
                 self._note_changes(changes)
@@ -622,7 +654,7 @@ class Warehouse:
         if not self.has("dm_couriers"):
             self.store.write("dm_couriers", self.spark.createDataFrame([], schemas.DM_COURIERS))
         self.load_deliveries(landings, landing_column)
-        self.load_products(sources.restaurant_docs)
+        self.load_products()
         for name in ("dm_users", "dm_restaurants", "dm_products"):
             if not self.has(name):
                 self.store.write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))

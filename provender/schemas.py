@@ -104,7 +104,7 @@ FCT_PRODUCT_SALES = _struct(("order_key", StringType()), ("product_id", StringTy
                             ("bonus_payment", MONEY), ("bonus_grant", MONEY),
                             ("order_sk", LongType()), ("product_sk", LongType()))
 BRIDGE = _struct(("order_id", StringType()), ("delivery_id", StringType()),
-                 ("delivery_count", LongType()))
+                 ("delivery_count", LongType()), ("delivery_sk", LongType()))
 
 LEDGER = _struct(("id", LongType()), ("courier_id", StringType()), ("courier_name", StringType()),
                  ("settlement_year", ShortType()), ("settlement_month", ShortType()),

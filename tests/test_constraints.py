@@ -69,9 +69,12 @@ def test_menu_history_in_one_load_or_several(spark):
     expected = [("p", 0, 3, "Soup", "r1"), ("p", 3, 5, "Broth", "r1"), ("p", 5, 6, "Broth", "r2"), ("p", 6, None, "Soup", "r1"),
                 ("q", 0, None, "Tea", "r1")]
     at = lambda i: dt.datetime(2099, 12, 31) if i is None else T0 + i * day
-    for cuts in ([6], [0, 2, 3, 6, 6]):
+    until = lambda cut: docs.where(F.col("update_ts") <= F.lit(T0 + cut * day).cast("timestamp_ntz"))
+    late = docs.where(F.col("update_ts") > F.lit(T0 + 3 * day).cast("timestamp_ntz"))
+    for parts in ([docs], [until(0), until(2), until(3), docs, docs], [late, until(0), until(3)]):
         wh = Warehouse(spark, new_run_folder(spark, "history"))
-        for cut in cuts:
-            found = wh.load_menu_history(docs.where(F.col("update_ts") <= F.lit(T0 + cut * day).cast("timestamp_ntz")))
+        for part in parts:
+            wh.stage_documents("restaurants", part, use_cursor=False)
+            found = wh.load_menu_history()
         assert sorted((r.product_id, r.active_from, r.active_to, r.product_name, r.restaurant_key) for r in found.collect()) \
             == [(p, at(a), at(b), n, r) for p, a, b, n, r in expected]

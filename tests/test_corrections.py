@@ -39,6 +39,7 @@ LOADS = [
     {"delivery_feed": [landing("o1", "d1", "c1", 2, days=3)],  # mended
      # An order loses a line and moves to another month.
      "order_docs": [order("o2", [("p2", "p2", 3, D("100"))], date="2022-11-01 12:00:00")]},
+    {"courier_feed": [("c3", None, T0 + 2 * DAY)]},  # a courier without a name is taken out, and so are their orders
 ]
 LIKE = {"delivery_feed": schemas.DELIVERY_FEED, "order_docs": schemas.ORDER_DOC, "courier_feed": schemas.COURIER_FEED,
         "restaurant_docs": schemas.RESTAURANT_DOC}
