@@ -22,7 +22,7 @@ from provender.operators.cursors import batch_with_ties, max_value
 from provender.operators.quality import FAIL, QUARANTINE, rule_counts
 from provender.operators.upsert import conform
 from provender.operators.versions import latest_with_counts
-from provender.plans import checks, constraints, dds, loyalty, marts, payouts, reports, staging
+from provender.plans import accounts, behaviour, checks, constraints, dds, loyalty, marts, payouts, reports, staging, trace
 from provender.plans.warehouse import Warehouse
 from provender.session import checkpoint_root, new_run_folder
 from provender.sources.tables import SOURCE_NAMES, Sources, read_table
@@ -310,6 +310,13 @@ def loyalty_rank_review(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.rank_review(raw.bonus_ranks, raw.bonus_users, raw.bonus_outbox, raw.order_docs)
 
 
+def settlement_revenue_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of closed orders by whether, and if not why, it is missing from the settlement."""
+    wh = loaded_warehouse(spark, folder)
+    return trace.revenue_trace(read_table(spark, folder, "order_docs"), wh.table("dm_orders"), wh.table("dm_products"),
+                               wh.table("fct_product_sales"))
+
+
 def ledger_method_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Payout per courier-month under the line ledger and the per-order ledger."""
     return marts.ledger_method_gap(loaded_warehouse(spark, folder).ledger_input())
@@ -357,6 +364,28 @@ def _sources(spark, folder) -> Sources:
     return Sources.read(spark, folder)
 
 
+def bonus_account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Running balance of every bonus account, and where recorded balances disagree with it."""
+    checkpoint_root(spark)
+    return accounts.account_statement(read_table(spark, folder, "bonus_outbox"))
+
+
+def order_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status of each restaurant, and where they end."""
+    checkpoint_root(spark)
+    return behaviour.order_stage_times(read_table(spark, folder, "order_docs"))
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who keep ordering, and what they spend, by month of first order."""
+    return behaviour.user_retention_cohorts(read_table(spark, folder, "order_docs"))
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ordered together at each restaurant, against chance."""
+    return behaviour.product_pairs(read_table(spark, folder, "order_docs"))
+
+
 def latest_version_per_key(spark, folder):
     docs = read_table(spark, folder, "order_docs").select("_id", "final_status", "update_ts")
     return latest_with_counts(docs, ["_id"], "update_ts")

@@ -54,3 +54,36 @@ def greatest_bound(values: DataFrame, value: str, bounds: DataFrame, bound: str,
     so_far = F.max("_passed").over(Window.partitionBy("_part").orderBy("_pos"))
     return (ranged.withColumn("_here", so_far).where("_passed IS NULL").join(F.broadcast(before), "_part")
             .select(value, F.coalesce("_here", "_before")["label"].alias(label)))
+
+
+def running_balance(df: DataFrame, account: str, order: list[str], change: str, setting: str) -> DataFrame:
+    """``df`` with ``balance`` after each row of its account, and ``balance_before``.
+
+    An account starts from 0.  Along ``order``, which should tell its rows apart, a
+    row adds its ``change``, or puts the balance to ``setting`` where that isn't
+    null.  An account may span any number of ranges: each range is summed by itself
+    and takes over one number, the balance at which the range before it ended.
+    """
+    kind = df.schema[setting].dataType
+    nothing = F.lit(0).cast(kind)
+    ranged = sorted_ranges(df, [account, *order])
+    here = Window.partitionBy("_part", account).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    # Since the last setting, the balance is its distance from the running total plus that total.
+    local = (ranged.withColumn("_total", F.sum(F.when(F.col(setting).isNull(), F.coalesce(change, nothing))
+                                               .otherwise(nothing)).over(here).cast(kind))
+             .withColumn("_base", F.last((F.col(setting) - F.col("_total")).cast(kind), ignorenulls=True).over(here)))
+    ends = local.groupBy("_part", account).agg(F.max_by("_total", "_pos").alias("_sum"),
+                                               F.max_by("_base", "_pos").alias("_base"))
+    along = Window.partitionBy(account).orderBy("_part")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_so_far") + F.coalesce(F.last(F.col("_base") + F.col("_sum") - F.col("_so_far"), ignorenulls=True)
+                                        .over(so_far), nothing)
+    # Only the first account of a range can have rows in an earlier one, so this is one row for each range.
+    carried = (ends.withColumn("_so_far", F.sum("_sum").over(so_far)).withColumn("_end", end.cast(kind))
+               .select("_part", account, F.lag("_end").over(along).alias("_carried")).where("_carried IS NOT NULL"))
+    start = F.coalesce("_carried", nothing)
+    return (local.join(F.broadcast(carried), ["_part", account], "left")
+            .withColumn("balance", (F.col("_total") + F.coalesce("_base", start)).cast(kind))
+            .withColumn("balance_before", F.coalesce(F.lag("balance").over(
+                Window.partitionBy("_part", account).orderBy("_pos")), start))
+            .select(*df.columns, "balance", "balance_before"))

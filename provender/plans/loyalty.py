@@ -11,19 +11,24 @@ from provender.operators.versions import latest_per_key
 SPENT = "decimal(38,5)"
 
 
-def user_spending(order_docs: DataFrame) -> DataFrame:
-    """(order_user_id, spent): the exact sum of all lines of a user's closed orders.
+def closed_orders(order_docs: DataFrame) -> DataFrame:
+    """(order_user_id, date, total) of every closed order with a user: the exact sum of its lines.
 
     Each version is summed before the newest is chosen, so its lines are never shuffled.
     """
     nothing = F.lit(0).cast(SPENT)
     total = F.aggregate("order_items", nothing, lambda so_far, line: (
         so_far + F.coalesce(line["quantity"] * line["price"], nothing)).cast(SPENT))
-    versions = order_docs.select("_id", "update_ts", "final_status", F.col("user.id").alias("order_user_id"),
+    versions = order_docs.select("_id", "update_ts", "final_status", "date", F.col("user.id").alias("order_user_id"),
                                  total.alias("total"))
     return (latest_per_key(versions, ["_id"], ["update_ts"])
             .where("final_status = 'CLOSED' AND order_user_id IS NOT NULL")
-            .groupBy("order_user_id").agg(F.sum("total").cast(SPENT).alias("spent")))
+            .select("order_user_id", "date", "total"))
+
+
+def user_spending(order_docs: DataFrame) -> DataFrame:
+    """(order_user_id, spent) over all closed orders."""
+    return closed_orders(order_docs).groupBy("order_user_id").agg(F.sum("total").cast(SPENT).alias("spent"))
 
 
 def recorded_ranks(outbox: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from golden import T0
 from provender import schemas
-from provender.operators.ordering import greatest_bound, numbered
-from provender.plans import loyalty, payouts
+from provender.operators.ordering import greatest_bound, numbered, running_balance
+from provender.plans import accounts, behaviour, loyalty, payouts
 from provender.session import checkpoint_root
 
 
@@ -50,6 +50,50 @@ def test_greatest_bound_equals_brute_force(spark):
     assert none.collect()[0]["label"] is None
 
 
+def test_running_balance_equals_brute_force(spark):
+    # One account has two thirds of all rows, so it spans several ranges; a row in 50 sets its balance.
+    rows = [(0 if i % 3 else i % 40, (i * 7919) % 3001, D(i % 11 - 4) if i % 50 else None, None if i % 50 else D(i % 90))
+            for i in range(3001)]
+    df = spark.createDataFrame(rows, "account long, at int, change decimal(38,5), setting decimal(38,5)").repartition(8)
+    expected, now = {}, {}
+    for account, at, change, setting in sorted(rows, key=lambda r: r[1]):
+        before = now.get(account, 0)
+        now[account] = setting if setting is not None else before + change
+        expected[at] = (before, now[account])
+    found = running_balance(df, "account", ["at"], "change", "setting")
+    assert {r["at"]: (r.balance_before, r.balance) for r in found.collect()} == expected
+    assert running_balance(df.limit(0), "account", ["at"], "change", "setting").count() == 0
+
+
+def test_account_statement(spark):
+    pay = lambda order, user, *amounts: '{"order_id": "%s", "user_id": %s, "product_payments": [%s]}' % (
+        order, user, ", ".join('{"bonus_grant": %s, "bonus_payment": %s}' % pair for pair in amounts))
+    record = lambda user, before, after: '{"user_id": %s, "balance_before": %s, "balance_after": %s}' % (user, before, after)
+    rows = [(1, 0, "bonus_transaction", pay("o1", 7, ("5", '"1.5"'), ('"x"', "null"))),
+            (2, 1, "user_balance_change", record(7, 4, '"10"')),
+            (9, 1, "bonus_transaction", pay("o2", '"7"', ("0", "2"))),
+            (3, 2, "bonus_transaction", pay("o3", 7, ("100", "0"))), (4, 3, "bonus_transaction", pay("o3", 8, ("1", "0"))),
+            (5, 4, "user_balance_change", record(7, '"none"', 1)), (6, 4, "user_balance_change", record(7, 1, "null")),
+            (7, 4, "bonus_transaction", "no JSON"), (8, 5, "bonus_transaction", '{"order_id": "o4", "user_id": 8}')]
+    outbox = spark.createDataFrame([(i, T0.replace(hour=h), kind, text) for i, h, kind, text in rows], schemas.BONUS_OUTBOX)
+    found = accounts.account_statement(outbox).collect()
+    assert sorted((r.account_id, r.event_ts.hour, r.event_id, r.change, r.balance, r.gap) for r in found) == [
+        (7, 0, 1, D("3.5"), D("3.5"), None), (7, 1, 2, None, D(10), D("0.5")), (7, 1, 9, D(-2), D(8), None),
+        (7, 4, 5, None, D(1), None), (8, 3, 4, D(1), D(1), None), (8, 5, 8, D(0), D(1), None)]
+
+
+def test_stages_of_orders(spark):
+    def order(key, restaurant, stages, version=0):
+        return key, T0, "CLOSED", (restaurant,), ("u",), [], stages, T0.replace(hour=version)
+    at = lambda second: T0.replace(second=second)
+    docs = spark.createDataFrame([
+        order("o1", "r", [("OPEN", at(0)), ("OPEN", at(9))]), order("o1", "r", [("DONE", at(7)), ("OPEN", at(0)), None], 1),
+        order("o2", "r", [("OPEN", at(1)), ("DONE", at(5)), (None, at(3)), ("LOST", None)]),
+        order("o3", None, [("OPEN", at(1)), ("OPEN", at(1)), ("open", at(2))]), order("o4", "r", None)], schemas.ORDER_DOC)
+    assert sorted(map(tuple, behaviour.order_stage_times(docs).collect()), key=repr) == sorted([
+        ("r", "OPEN", 2, 0, 5.5), ("r", "DONE", 2, 2, None), (None, "OPEN", 2, 0, 0.5), (None, "open", 1, 1, None)], key=repr)
+
+
 def test_rank_review(spark):
     def order(key, status, user, lines, version=0):
         return key, T0, status, ("r1",), (user,), lines, [], T0.replace(hour=version)
