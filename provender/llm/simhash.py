@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -92,24 +94,38 @@ def close_in_tiles(prints: np.ndarray, radius: int) -> np.ndarray:
     return out
 
 
+def agreeing_bits(radius: int, rows: int, block_rows: int) -> list[int]:
+    """Bit masks, of which two fingerprints at most ``radius`` bits apart agree on at least one.
+
+    The 64 bits are cut into pieces.  ``radius`` bits spoil at most as many pieces,
+    so a close pair shares all the others whole, and every choice of that many
+    pieces is a mask.  More pieces make longer masks: there are as many as it takes
+    for no more than about ``block_rows`` of ``rows`` fingerprints to agree by chance.
+    """
+    pieces = radius + 1
+    while pieces < BITS and BITS * (pieces - radius) // pieces < log2(max(rows, 1) / block_rows):
+        pieces += 1
+    bounds = [BITS * i // pieces for i in range(pieces + 1)]
+    parts = [(1 << hi) - (1 << lo) for lo, hi in zip(bounds, bounds[1:])]
+    return [sum(chosen) for chosen in combinations(parts, pieces - radius)]
+
+
 def near_copies(docs: DataFrame, words: int = 4, radius: int = 4, key: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """One row per document: the key, ``fingerprint`` (hex) and ``component_id``.
 
     Fingerprints link when at most ``radius`` bits differ; ``component_id`` is
-    the smallest key reachable by links.  Every link counts: 64 bits are cut
-    into ``radius + 1`` bands, of which a close pair must share one whole, and
-    the fingerprints that share a band are compared in tiles.  Each different
-    fingerprint is compared once, however many documents have it.
+    the smallest key reachable by links.  Every link counts: a close pair agrees
+    on one of the masks of ``agreeing_bits``, and fingerprints that do are compared
+    in tiles.  Each different fingerprint is compared once for each mask, however
+    many documents have it.
     """
     prints = written(with_fingerprint(docs.select(F.col(key).alias("id"), F.col(text).alias("text")),
                                       words).select("id", "fingerprint"), "fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    bounds = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    bands = F.array(*[
-        F.struct(F.lit(i).alias("band"),
-                 F.shiftrightunsigned(F.shiftleft("fingerprint", lo), BITS - (hi - lo)).alias("value"))
-        for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))])
+    masks = np.array(agreeing_bits(radius, prints.count(), BLOCK_ROWS), dtype="uint64").view("int64").tolist()
+    bands = F.array(*[F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+                      for i, mask in enumerate(masks)])
     keys = ["band", "value"]
     cells = in_block_pairs(groups.select("fingerprint", F.explode(bands).alias("_band"))
                            .select("fingerprint", "_band.*"), keys, "fingerprint", BLOCK_ROWS)

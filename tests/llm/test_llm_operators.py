@@ -185,6 +185,32 @@ def test_tiles_find_every_close_pair():
     assert simhash.close_in_tiles(prints, 4).tolist() == groups_of(900, links)
 
 
+@pytest.mark.parametrize("rows,masks", [(10 ** 6, 5), (10 ** 9, 15), (10 ** 11, 35)])
+def test_close_fingerprints_agree_on_a_mask(rows, masks):
+    found = simhash.agreeing_bits(4, rows, 1000)
+    assert len(found) == masks
+    assert min(m.bit_count() for m in found) >= np.log2(rows / 1000) - 1
+    rng = random.Random(3)
+    for _ in range(3000):
+        apart = sum(1 << bit for bit in rng.sample(range(64), 4))
+        assert any(apart & m == 0 for m in found)
+
+
+def test_longer_masks_find_the_same_groups(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(60)]
+    texts += [t.replace("w7 ", "w8 ", 1) for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = [simhash.fingerprint(t, 4) for t in texts]
+    links = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if (a ^ b).bit_count() <= 4]
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", 2 ** -15)
+    assert len(simhash.agreeing_bits(4, len(texts), simhash.BLOCK_ROWS)) > 5
+    monkeypatch.setattr(simhash, "in_block_pairs", lambda rows, keys, by, size: in_block_pairs(rows, keys, by, 10))
+    found = {r.doc_id: r.component_id for r in simhash.near_copies(df).collect()}
+    assert [found[i] for i in range(len(texts))] == groups_of(len(texts), links)
+
+
 def test_license_notices(spark):
     texts = ["Released UNDER the MIT-License, under the mit license.", "under the mlt license", "undr the mit licence ok",
              "Apache License, Version 2", "apache licence version 2 now", "apache license version 3", "CC BY-NC", "cc by nd",
