@@ -1,6 +1,7 @@
 """Snapshots and buckets of the table store, on rows made up for these tests."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,15 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark, root):
     small = TableStore(spark, root, bucket_bytes=5_000)
     put(small, numbers(spark, [8], "new"))  # the buckets have outgrown their size
     assert len(small.folders("t")) >= 2 * len(after) and len(content(small)) == 40_001
+
+
+def test_a_write_leaves_no_shuffle_files(spark, root):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles())
+                     if f.getName().startswith("shuffle_")}
+    before = files()
+    TableStore(spark, root).write("t", spark.range(1000).groupBy((F.col("id") % 100).alias("id")).count())
+    end = time.time() + 10
+    while files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not files() - before
