@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from golden import T0
+from golden import T0, sources
 from provender import schemas
 from provender.plans.warehouse import Warehouse
 from provender.session import new_run_folder
@@ -52,3 +52,10 @@ def test_a_replayed_batch_is_not_counted_again(spark, tmp_path, monkeypatch):
     assert wh.store.read("delivery_landings").count() == 2
     streams.merge_late_landings(stream, wh, checkpoint).awaitTermination()
     assert sorted((r.delivery_id, r.landings) for r in wh.store.read("delivery_landings").collect()) == [("d1", 3), ("d2", 2)]
+
+
+def test_preparing_a_stream_keeps_no_batches(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "static"))
+    streams.prepare_static(wh, sources(spark))
+    streams.prepare_static(wh, sources(spark))
+    assert not wh._kept
