@@ -22,7 +22,7 @@ def test_the_last_payment_of_the_latest_event_counts(spark):
 
 def test_each_event_is_parsed_once(spark):
     found = dds.latest_bonus_payments(events(spark, [("a", 1)]))
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 1
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
 def test_changed_rows_by_version(spark):
