@@ -4,6 +4,7 @@ import datetime as dt
 
 from provender.operators.upsert import changed_rows
 from provender.plans import dds
+from provender.plans.checks import malformed_events
 
 DAY = dt.datetime(2022, 7, 1)
 
@@ -25,6 +26,11 @@ def test_each_event_is_parsed_once(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_the_check_for_malformed_events_parses_once_to_filter_and_once_to_tell(spark):
+    found = malformed_events(events(spark, [("a", 1)]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+
+
 def test_changed_rows_by_version(spark):
     frame = lambda *rows: spark.createDataFrame(rows, "key string, version int, value string")
     stored = frame(("a", 1, "x"), ("b", 1, "x"), ("c", 1, None))
