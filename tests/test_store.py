@@ -53,6 +53,20 @@ def test_readers_see_whole_runs_only(spark, root):
     assert reader.read_appended("log", after=0).count() == 1 and reader.read_appended("log", after=1).count() == 0
 
 
+def test_a_run_keeps_only_what_is_named_when_swept(spark, root):
+    store = TableStore(spark, root)
+    put(store, numbers(spark, range(3), "a"))
+    first = store.folders("t")
+    with store.run():
+        store.scratch(numbers(spark, [1], "x"))
+        put(store, numbers(spark, [1], "b"))
+        put(store, numbers(spark, [2], "c"))
+        store.sweep()
+        left = [f"{root}/{name}/{f}" for name in ("t", "_work") for f in os.listdir(f"{root.removeprefix('file://')}/{name}")]
+        assert sorted(left) == sorted(first + store.folders("t"))  # readers may still need the first one
+        assert content(store) == {0: "a", 1: "b", 2: "c"}
+
+
 def test_old_versions_are_removed(spark, root):
     store = TableStore(spark, root)
     for i in range(6):
