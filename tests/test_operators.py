@@ -9,7 +9,7 @@ from provender.functions.documents import parse_bonus_transactions
 from provender.functions.money import tier_number
 from provender.operators.cursors import batch_with_ties
 from provender.operators.keys import dense_keys
-from provender.operators.upsert import conform, upsert
+from provender.operators.upsert import changed_rows, conform, replace_rows, upsert
 from provender.operators.versions import latest_per_key, latest_with_counts
 from provender.plans.checks import malformed_events
 
@@ -31,6 +31,20 @@ def test_upsert_never_replaces_newer_version(spark):
     assert upsert(target, batch, ["k"], version="t").collect()[0].v == "new"
 
 
+def test_replacing_rows_equals_an_upsert_of_all_columns(spark):
+    ddl = "k string, t int, v string"
+    target = spark.createDataFrame([("a", 5, "x"), ("b", 2, "x"), ("c", 3, "x"), ("d", 1, "x")], ddl)
+    batch = spark.createDataFrame([("a", 4, "y"), ("b", 3, None), ("c", 3, "y"), ("e", 1, "y")], ddl)
+    for version in (None, "t"):
+        kept = []
+        got = replace_rows(target, batch, ["k"], version, lambda df: kept.append(df) or df)
+        assert sorted(got.collect(), key=str) == sorted(upsert(target, batch, ["k"], version=version).collect(), key=str)
+        # Only keys are kept and matched, not whole rows.
+        assert [df.columns for df in kept] == [["k", "_newer"]] and kept[0].count() == 3
+    assert sorted(r.k for r in changed_rows(target, batch.unionByName(target.where("k = 'd'")), ["k"], "t").collect()) == [
+        "a", "b", "c", "e"]
+
+
 def test_latest_per_key_and_counts(spark):
     df = spark.createDataFrame(
         [("a", 1, "x"), ("a", 3, "y"), ("a", 3, "y"), ("b", 2, "z")], "k string, t int, v string")
