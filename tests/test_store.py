@@ -109,3 +109,16 @@ def test_a_write_leaves_no_shuffle_files(spark, root):
     while files() - before and time.time() < end:
         time.sleep(0.1)
     assert not files() - before
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {name for name in manager.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def test_a_write_from_another_session_leaves_no_shuffle_files(spark, root):
+    # The micro-batches of a stream belong to a session of their own.
+    rows = spark.newSession().range(1000).selectExpr("id % 7 AS id").groupBy("id").count()
+    before = shuffle_files(spark)
+    TableStore(spark, root).write("t", rows)
+    assert shuffle_files(spark) <= before
