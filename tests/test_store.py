@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from provender.operators.upsert import upsert
+from provender.plans.warehouse import Warehouse
 from provender.session import new_run_folder
 from provender.store import TableStore
 
@@ -122,3 +123,10 @@ def test_a_write_from_another_session_leaves_no_shuffle_files(spark, root):
     before = shuffle_files(spark)
     TableStore(spark, root).write("t", rows)
     assert shuffle_files(spark) <= before
+
+
+def test_small_kept_batches_have_few_partitions(spark, root):
+    wh = Warehouse(spark, root)
+    with wh.one_run():
+        kept = wh._measured(spark.range(1000).selectExpr("id % 7 AS id").groupBy("id").count())
+        assert kept.count() == 7 and kept.rdd.getNumPartitions() == 1
