@@ -54,6 +54,15 @@ def test_latest_per_key_and_counts(spark):
     assert counts == {"a": (2, 3), "b": (1, 1)}
 
 
+def test_wide_rows_are_reduced_after_their_shuffle_only(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), (None, 2, "z"), ("b", 2, None)], "k string, t int, v string")
+    latest = latest_per_key(df, ["k"], ["t"], wide=True)
+    assert {r.k: r.v for r in latest.collect()} == {"a": "y", None: "z", "b": None}
+    plan = latest._jdf.queryExecution().sparkPlan().toString() + latest._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange"):]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
 def test_batch_with_ties_keeps_boundary_rows(spark):
     t = [dt.datetime(2022, 5, 1, 0, 0, s) for s in (1, 2, 2, 2, 3)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(t)], "id int, ts timestamp_ntz")
