@@ -2,7 +2,9 @@
 
 import os
 import time
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +132,10 @@ def test_small_kept_batches_have_few_partitions(spark, root):
     with wh.one_run():
         kept = wh._measured(spark.range(1000).selectExpr("id % 7 AS id").groupBy("id").count())
         assert kept.count() == 7 and kept.rdd.getNumPartitions() == 1
+
+
+def test_a_large_file_can_be_split_among_tasks(spark, root):
+    store = TableStore(spark, root)
+    store.write("t", spark.range(0, 50_000, 1, 1).select("id", F.expr("randstr(1000, 1)").alias("value")))
+    [file] = glob(f"{store.folders('t')[0].removeprefix('file:')}/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
